@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from timepay.functions.ordering import with_row_number
 from timepay.operators import attendance, metrics
 from timepay.operators.cleaning import clean_raw_logs, parse_punch_times
+from timepay.sinks.exports import raw_log_text
 from timepay.sources.dtr import validate_files
 from timepay.sources.tables import read_table
 
@@ -94,3 +95,7 @@ def ordered_outputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
              F.col("employee_name").asc_nulls_first()]
     numbered = with_row_number(rows, order)
     return numbered.select("row_number", *[c for c in rows.columns])
+
+
+def raw_log_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw_log_text(raw_logs(spark, base_dir))
