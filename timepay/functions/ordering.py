@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepay.session import checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -25,6 +27,7 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_number"
 
     Needs a checkpoint directory on shared storage (``spark.checkpoint.dir``).
     """
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     pinned = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), 33)

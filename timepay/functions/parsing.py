@@ -17,18 +17,19 @@ _STRIP_RE = rf"^{_WS}+|{_WS}+$"
 # Cell texts that stand for an empty punch, compared case-insensitively.
 MISSING_MARKERS = ["", "nan", "nat", "none", "null", "-"]
 
-# Accepted date layouts: yyyy-M-d, M/d/yyyy and yyyy/M/d, optionally
-# followed by a time of day that is ignored.
-_TAIL = r"(?:[ T].*)?$"
-_ISO_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-_US_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
-_ISO_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})"
+# Accepted date layouts: yyyy-M-d, M/d/yyyy and yyyy/M/d (one separator kind
+# per date), optionally followed by a time of day that is ignored.
+_DATE_BODY = r"(?:(\d{4})([-/])(\d{1,2})\2(\d{1,2})|(\d{1,2})/(\d{1,2})/(\d{4}))"
+_DATE_TEXT = rf"^{_DATE_BODY}(?:[ T].*)?$"
+# Rewrites any accepted date to year-month-day; groups that did not take part
+# contribute nothing.
+_DATE_CANONICAL = "$1$7-$3$5-$4$6"
 _ANY_DATE = r"(?:\d{4}[-/]\d{1,2}[-/]\d{1,2}|\d{1,2}/\d{1,2}/\d{4})"
+_BARE_DATE = rf"^{_ANY_DATE}$"
 
 _NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
-_CLOCK = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?"
-_CLOCK_24 = _CLOCK + r"$"
-_CLOCK_12 = _CLOCK + r"\s*([AaPp][Mm])$"
+# A clock reading, alone or after a date: H:mm[:ss] with an optional AM/PM.
+_CLOCK_TEXT = rf"^(?:{_ANY_DATE}[ T]+)?(\d{{1,2}}:\d{{2}}(?::\d{{2}})?)\s*([AaPp][Mm])?$"
 
 SECONDS_PER_DAY = 86400
 
@@ -51,41 +52,29 @@ def _int(col: Column) -> Column:
 def parse_date_text(col: Column) -> Column:
     """Parse an exported DATE cell to a date, or null when it is not a real date."""
     t = strip_text(col)
-
-    def ymd(pattern: str, yi: int, mi: int, di: int) -> tuple[Column, Column, Column]:
-        p = pattern + _TAIL
-        return (F.regexp_extract(t, p, yi), F.regexp_extract(t, p, mi),
-                F.regexp_extract(t, p, di))
-
-    y1, m1, d1 = ymd(_ISO_DASH, 1, 2, 3)
-    y2, m2, d2 = ymd(_US_SLASH, 3, 1, 2)
-    y3, m3, d3 = ymd(_ISO_SLASH, 1, 2, 3)
-    y = F.when(t.rlike(_ISO_DASH + _TAIL), y1).when(t.rlike(_US_SLASH + _TAIL), y2) \
-        .when(t.rlike(_ISO_SLASH + _TAIL), y3)
-    m = F.when(t.rlike(_ISO_DASH + _TAIL), m1).when(t.rlike(_US_SLASH + _TAIL), m2) \
-        .when(t.rlike(_ISO_SLASH + _TAIL), m3)
-    d = F.when(t.rlike(_ISO_DASH + _TAIL), d1).when(t.rlike(_US_SLASH + _TAIL), d2) \
-        .when(t.rlike(_ISO_SLASH + _TAIL), d3)
-    ts = F.try_make_timestamp_ntz(_int(y), _int(m), _int(d), F.lit(0), F.lit(0), F.lit(0))
-    return ts.cast("date")
+    parts = F.split(F.regexp_replace(t, _DATE_TEXT, _DATE_CANONICAL), "-")
+    ymd = [_int(F.get(parts, i)) for i in range(3)]
+    day = F.try_make_timestamp_ntz(*ymd, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.when(t.rlike(_DATE_TEXT), day)
 
 
 def _clock_seconds(t: Column) -> Column:
-    """Seconds after midnight of an H:mm[:ss] or h:mm[:ss] AM/PM text, else null."""
-    h24 = _int(F.regexp_extract(t, _CLOCK_24, 1))
-    m24 = _int(F.regexp_extract(t, _CLOCK_24, 2))
-    s24 = F.coalesce(_int(F.nullif(F.regexp_extract(t, _CLOCK_24, 3), F.lit(""))), F.lit(0))
-    h12 = _int(F.regexp_extract(t, _CLOCK_12, 1))
-    m12 = _int(F.regexp_extract(t, _CLOCK_12, 2))
-    s12 = F.coalesce(_int(F.nullif(F.regexp_extract(t, _CLOCK_12, 3), F.lit(""))), F.lit(0))
-    pm = F.upper(F.regexp_extract(t, _CLOCK_12, 4)) == "PM"
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
-    return (
-        F.when(t.rlike(_CLOCK_24) & h24.between(0, 23) & m24.between(0, 59) & s24.between(0, 59),
-               h24 * 3600 + m24 * 60 + s24)
-        .when(t.rlike(_CLOCK_12) & h12.between(1, 12) & m12.between(0, 59) & s12.between(0, 59),
-              hour12 * 3600 + m12 * 60 + s12)
-    )
+    """Seconds after midnight of clock text, alone or after a date, else null.
+
+    24-hour H:mm[:ss] takes hours 0-23; with AM/PM, hours run 1-12. A bare
+    date is midnight.
+    """
+    clock = F.regexp_extract(t, _CLOCK_TEXT, 1)
+    meridiem = F.upper(F.regexp_extract(t, _CLOCK_TEXT, 2))
+    parts = F.split(clock, ":")
+    h, m = _int(F.get(parts, 0)), _int(F.get(parts, 1))
+    sec = F.coalesce(_int(F.get(parts, 2)), F.lit(0))
+    valid = m.between(0, 59) & sec.between(0, 59) & F.when(
+        meridiem == "", h.between(0, 23)).otherwise(h.between(1, 12))
+    hour = F.when(meridiem == "", h).otherwise(
+        h % 12 + F.when(meridiem == "PM", 12).otherwise(0))
+    return (F.when(t.rlike(_BARE_DATE), F.lit(0))
+            .when(t.rlike(_CLOCK_TEXT) & valid, hour * 3600 + m * 60 + sec))
 
 
 def punch_seconds(col: Column) -> Column:
@@ -98,20 +87,16 @@ def punch_seconds(col: Column) -> Column:
     the expression never fails.
     """
     t = strip_text(col)
-    low = F.lower(t)
-    number = F.when(t.rlike(_NUMBER), t).cast("double")
-    date_time = rf"^{_ANY_DATE}[ T]+(\S.*)$"
-    clock_text = F.when(t.rlike(rf"^{_ANY_DATE}$"), F.lit("00:00:00")) \
-        .when(t.rlike(date_time), F.regexp_extract(t, date_time, 1)) \
-        .otherwise(t)
+    is_number = t.rlike(_NUMBER)
+    number = F.when(is_number, t).cast("double")
     return (
-        F.when(t.isNull() | low.isin(MISSING_MARKERS), F.lit(None).cast("int"))
-        .when(t.rlike(_NUMBER),
+        F.when(t.isNull() | F.lower(t).isin(MISSING_MARKERS), F.lit(None).cast("int"))
+        .when(is_number,
               F.when(number < 0, F.lit(None).cast("int"))
               .when(number >= 1, F.lit(0))
               .otherwise(F.pmod(F.bround(number * SECONDS_PER_DAY, 0).cast("int"),
                                 F.lit(SECONDS_PER_DAY))))
-        .otherwise(_clock_seconds(clock_text))
+        .otherwise(_clock_seconds(t))
     )
 
 

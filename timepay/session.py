@@ -39,11 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster configured for this session.
 
     Jobs that cut lineage write there; the folder must be on storage every
-    executor can reach, so it is never invented here.
+    executor can reach, so it is never invented here. A folder named only in
+    the ``spark.checkpoint.dir`` setting is registered with the context.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get(
+            "spark.checkpoint.dir", None)
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        context.setCheckpointDir(path)
     return path
