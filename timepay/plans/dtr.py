@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from timepay.functions.ordering import with_row_number
 from timepay.operators import attendance, metrics
 from timepay.operators.cleaning import clean_raw_logs, parse_punch_times
-from timepay.sinks.exports import raw_log_text
+from timepay.operators.audit import AUDIT_COLUMNS, audit_log
+from timepay.sinks.exports import (PUNCH_HEADERS, RAW_HEADERS, SUMMARY_HEADERS, punch_log_text,
+                                   raw_log_text, with_headers, write_csv)
+from timepay.sinks.tables import replace_partitions
 from timepay.sources.dtr import validate_files
 from timepay.sources.tables import read_table
 
@@ -99,3 +102,47 @@ def ordered_outputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_log_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_log_text(raw_logs(spark, base_dir))
+
+
+def biometric_audit_log_job(spark: SparkSession, base_dir: str,
+                            output_path: str | None = None) -> DataFrame:
+    """Audit of every current import's rows; with ``output_path``, saved partitioned by source file.
+
+    The partition key is a hash of the source file name, so writing a
+    re-imported file replaces the partition holding its earlier import.
+    """
+    audit = audit_log(*landed(spark, base_dir))
+    if output_path is None:
+        return audit
+    keyed = audit.withColumn("source_key", F.xxhash64("source_file"))
+    replace_partitions(keyed, output_path, ["source_key"])
+    return spark.read.parquet(output_path).select(*AUDIT_COLUMNS)
+
+
+def batch_import(spark: SparkSession, base_dir: str, output_dir: str | None = None
+                 ) -> tuple[DataFrame, dict]:
+    """The whole DTR run: validate, clean, reshape, summarize and export.
+
+    Returns the daily summary and a report: the rejected files with their
+    missing columns (a DataFrame) and the run's counts (one aggregate row). With ``output_dir``, the raw log,
+    punch log and summary exports are written under it as header-carrying
+    CSV, replacing earlier contents.
+    """
+    files, rows = landed(spark, base_dir)
+    raw = clean_raw_logs(files, rows)
+    day_summary = attendance.attendance_summary(raw)
+    rejected = validate_files(files).where(~F.col("accepted")).select(
+        "file_id", "source_file", "missing_columns")
+    stats = metrics.run_statistics(raw).first().asDict()
+    if output_dir is not None:
+        base = output_dir.rstrip("/")
+        write_csv(with_headers(raw_log_text(raw), RAW_HEADERS), f"{base}/raw_logs")
+        write_csv(with_headers(punch_log_text(attendance.punch_logs(raw)), PUNCH_HEADERS),
+                  f"{base}/punch_logs")
+        write_csv(with_headers(day_summary, SUMMARY_HEADERS), f"{base}/summary")
+    return day_summary, {"rejected_files": rejected, "statistics": stats}
+
+
+def dtr_batch_import_job(spark: SparkSession, base_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    return batch_import(spark, base_dir, output_dir)[0]

@@ -59,8 +59,8 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(files: DataFrame) -> DataFrame:
-    """Positions of the known headers in each *accepted* file.
+def file_layouts(files: DataFrame, accepted_only: bool = True) -> DataFrame:
+    """Positions of the known headers in each *accepted* file (every file if not ``accepted_only``).
 
     A header named twice resolves to its first occurrence; an absent optional
     header gives a null position.
@@ -74,9 +74,9 @@ def file_layouts(files: DataFrame) -> DataFrame:
         F.nullif(F.array_position(headers, F.lit(name)), F.lit(0)).cast("int").alias(col)
         for name, col in POSITION_COLUMNS.items()
     ]
-    return (files.where(required_ok)
+    return ((files.where(required_ok) if accepted_only else files)
             .select(F.col("file_id").cast("bigint").alias("file_id"), F.col("source_file"),
-                    *positions))
+                    required_ok.alias("accepted"), *positions))
 
 
 def cell(position: str) -> Column:
@@ -84,19 +84,22 @@ def cell(position: str) -> Column:
     return F.try_element_at(F.col("cells"), F.col(position))
 
 
-def accepted_sheet_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
+def accepted_sheet_rows(files: DataFrame, rows: DataFrame, accepted_only: bool = True
+                        ) -> DataFrame:
     """Sheet rows of accepted files with their known cells as named text columns.
 
-    Output: ``file_id, source_file, source_row`` and one raw-text column per
+    Output: ``file_id, source_file, source_row, cells, accepted`` and one raw-text column per
     known header (``code_text, name_text, date_text, week_day_text,
     time_in_text, time_out_text, remarks_text, department_text``).
     """
-    layout = file_layouts(files)
+    layout = file_layouts(files, accepted_only)
     joined = rows.select("file_id", "source_row", "cells").join(layout, "file_id")
     return joined.select(
         F.col("file_id"),
         F.col("source_file"),
         F.col("source_row").cast("int").alias("source_row"),
+        F.col("cells"),
+        F.col("accepted"),
         cell("pos_code").alias("code_text"),
         cell("pos_name").alias("name_text"),
         cell("pos_date").alias("date_text"),
