@@ -6,7 +6,7 @@ whole-stage code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
@@ -77,6 +77,44 @@ def _clock_seconds(t: Column) -> Column:
             .when(t.rlike(_CLOCK_TEXT) & valid, hour * 3600 + m * 60 + sec))
 
 
+def with_punch_seconds(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: :func:`punch_seconds` of ``text_col``, evaluated in stages.
+
+    Each regular expression runs once per cell: the stripped text and the
+    clock match are projected as columns of their own, which the optimizer
+    keeps apart because later stages refer to them several times. Inlined,
+    the nested conditionals would repeat every match in each branch.
+    """
+    t, clock, meridiem = f"_{out_col}_t", f"_{out_col}_clock", f"_{out_col}_meridiem"
+    kind = f"_{out_col}_kind"
+    staged = df.withColumn(t, strip_text(F.col(text_col)))
+    text = F.col(t)
+    staged = staged.withColumns({
+        kind: (F.when(text.isNull() | F.lower(text).isin(MISSING_MARKERS), F.lit("missing"))
+               .when(text.rlike(_NUMBER), F.lit("number"))
+               .when(text.rlike(_BARE_DATE), F.lit("date"))
+               .when(text.rlike(_CLOCK_TEXT), F.lit("clock"))),
+        clock: F.regexp_extract(text, _CLOCK_TEXT, 1),
+        meridiem: F.upper(F.regexp_extract(text, _CLOCK_TEXT, 2)),
+    })
+    parts = F.split(F.col(clock), ":")
+    h, m = _int(F.get(parts, 0)), _int(F.get(parts, 1))
+    sec = F.coalesce(_int(F.get(parts, 2)), F.lit(0))
+    am_pm = F.col(meridiem) != ""
+    valid = m.between(0, 59) & sec.between(0, 59) & F.when(
+        am_pm, h.between(1, 12)).otherwise(h.between(0, 23))
+    hour = F.when(am_pm, h % 12 + F.when(F.col(meridiem) == "PM", 12).otherwise(0)).otherwise(h)
+    number = text.cast("double")
+    value = (F.when(F.col(kind) == "number",
+                    F.when(number < 0, F.lit(None).cast("int"))
+                    .when(number >= 1, F.lit(0))
+                    .otherwise(F.pmod(F.bround(number * SECONDS_PER_DAY, 0).cast("int"),
+                                      F.lit(SECONDS_PER_DAY))))
+             .when(F.col(kind) == "date", F.lit(0))
+             .when((F.col(kind) == "clock") & valid, hour * 3600 + m * 60 + sec))
+    return staged.withColumn(out_col, value.cast("int")).drop(t, clock, meridiem, kind)
+
+
 def punch_seconds(col: Column) -> Column:
     """Seconds after midnight encoded by a TIME IN / TIME OUT cell, or null.
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepay.functions.parsing import parse_date_text, parse_punch, strip_text
+from timepay.functions.parsing import (at_seconds, parse_date_text, strip_text,
+                                      with_punch_seconds)
 from timepay.sources.dtr import accepted_sheet_rows
 
 RAW_LOG_COLUMNS = [
@@ -27,17 +28,20 @@ def typed_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     ``time_out`` placed on the row's date.
     """
     day = parse_date_text(F.col("date_text"))
-    return sheet_rows.withColumns({
+    typed = sheet_rows.withColumns({
         "employee_code": strip_text(F.col("code_text")),
         "employee_name": strip_text(F.col("name_text")),
         "attendance_date": day,
         "week_day": strip_text(F.col("week_day_text")),
         "remarks": strip_text(F.col("remarks_text")),
         "department": strip_text(F.col("department_text")),
-    }).withColumns({
-        "time_in": parse_punch(F.col("attendance_date"), F.col("time_in_text")),
-        "time_out": parse_punch(F.col("attendance_date"), F.col("time_out_text")),
     })
+    typed = with_punch_seconds(typed, "time_in_text", "_in_seconds")
+    typed = with_punch_seconds(typed, "time_out_text", "_out_seconds")
+    return typed.withColumns({
+        "time_in": at_seconds(F.col("attendance_date"), F.col("_in_seconds")),
+        "time_out": at_seconds(F.col("attendance_date"), F.col("_out_seconds")),
+    }).drop("_in_seconds", "_out_seconds")
 
 
 def is_kept(code: str = "employee_code", day: str = "attendance_date"):
