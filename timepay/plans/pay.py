@@ -18,7 +18,7 @@ from timepay.operators import contributions as contrib
 from timepay.operators import loans as loan_ops
 from timepay.operators import pay
 from timepay.operators import payroll as run_ops
-from timepay.operators.absences import absences
+from timepay.operators.absences import absences, separation_dates
 from timepay.operators.periods import with_period
 from timepay.plans import attendance as att
 from timepay.plans.people import masterfile
@@ -328,3 +328,48 @@ def thirteenth_month_pay_job(spark: SparkSession, base_dir: str, year: int = YEA
 def annualized_tax_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
     return PayPlan(spark, base_dir, reuse_facts=True).annualized_tax(year)
 
+
+
+def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
+    """Final pay of separated employees, from the pay lines already computed for the year.
+
+    remaining_salary is the net pay of the period holding the separation date;
+    open loan balances left after the year's deductions are withheld; unused
+    sick leave is converted; the 13th month is pro-rated by the year's net
+    basic pay up to separation; the year-end tax balance is settled (a
+    negative balance is a refund). final_pay = remaining_salary +
+    leave_conversion + thirteenth_month - open_loans - tax_balance.
+    """
+    plan = PayPlan(spark, base_dir, reuse_facts=True)
+    separated = separation_dates(plan.table("employee_changes")).join(
+        plan.table("employees").select(F.col("id").cast("bigint").alias("employee_id")),
+        "employee_id", "left_semi")
+    periods = plan.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"),
+                                  "date_from", "date_to")
+    run = plan.run.join(periods, "payroll_period_id")
+    last = (run.join(separated, "employee_id")
+            .where((F.col("date_from") <= F.col("separated_on"))
+                   & (F.col("separated_on") <= F.col("date_to")))
+            .groupBy("employee_id").agg(F.sum("net_pay").alias("remaining_salary")))
+    up_to = (run.join(separated, "employee_id")
+             .where((F.year("date_to") == year) & (F.col("date_from") <= F.col("separated_on"))))
+    net_basic = up_to.groupBy("employee_id").agg(F.sum(
+        F.col("basic_pay") - F.col("absence_deduction") - F.col("unpaid_leave_deduction"))
+        .alias("net_basic"))
+    loans = loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger())
+    open_loans = (loans.where(F.upper(F.trim("status")) == "ACTIVE").groupBy("employee_id")
+                  .agg(F.sum("balance").alias("open_loans")))
+    leave = plan.sick_leave_conversion(year).select("employee_id", "conversion")
+    tax = plan.annualized_tax(year).select("employee_id", F.col("balance").alias("tax_balance"))
+    money = ["remaining_salary", "net_basic", "open_loans", "conversion", "tax_balance"]
+    rows = separated
+    for part in (last, net_basic, open_loans, leave, tax):
+        rows = rows.join(part, "employee_id", "left")
+    rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(pay.MONEY) for c in money})
+    thirteenth = pay.cents(F.col("net_basic") / 12)
+    total = (F.col("remaining_salary") + F.col("conversion") + thirteenth
+             - F.col("open_loans") - F.col("tax_balance"))
+    return rows.select(
+        "employee_id", F.col("separated_on").alias("separation_date"), "remaining_salary",
+        F.col("conversion").alias("leave_conversion"), thirteenth.alias("thirteenth_month"),
+        "open_loans", "tax_balance", total.cast(pay.MONEY).alias("final_pay"))
