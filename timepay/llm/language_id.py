@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from timepay.llm.chain import forward_backward, seen_moves, windows
 from timepay.llm.texts import map_texts
 from timepay.sources.tables import read_table
 
@@ -58,26 +59,6 @@ class Chain:
         return np.add.reduceat(self.weights[rows], np.cumsum(sizes) - sizes)
 
 
-def marginals(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Forward-backward over many chains at once: (steps, chains, languages) to probabilities.
-
-    ``real`` (steps, chains) is false for padding, which passes messages on unchanged.
-    """
-    local = np.exp(scores - scores.max(axis=2, keepdims=True))
-    local[~real] = 1
-    go, stay = np.exp(moves - moves.max()), ~real[:, :, None]
-    ahead, back = np.empty_like(local), np.ones_like(local)
-    ahead[0] = local[0] / local[0].sum(axis=1, keepdims=True)
-    for t in range(1, len(local)):
-        new = np.where(stay[t], ahead[t - 1], (ahead[t - 1] @ go) * local[t])
-        ahead[t] = new / new.sum(axis=1, keepdims=True)
-    for t in range(len(local) - 2, -1, -1):
-        new = np.where(stay[t + 1], back[t + 1], (back[t + 1] * local[t + 1]) @ go.T)
-        back[t] = new / new.sum(axis=1, keepdims=True)
-    both = ahead * back
-    return both / both.sum(axis=2, keepdims=True)
-
-
 def fit(texts: list[str], langs: list[str], seed: int = 7) -> Chain:
     """Fit on texts of known language, joined in pieces so that sequences switch languages."""
     rng, languages = np.random.default_rng(seed), sorted(set(langs))
@@ -125,17 +106,11 @@ def _step(chain: Chain, sequences: list, squares: list[np.ndarray]) -> None:
             rows += known
             owners += [t * len(sequences) + s] * len(known)
     np.add.at(scores.reshape(-1, k), owners, chain.weights[rows])
-    guess = marginals(scores, real, chain.moves)
+    guess, expected = forward_backward(scores, real, chain.moves)
     miss = (np.eye(k)[labels] - guess) * real[:, :, None] / max(1, real.sum())
     weights = np.zeros_like(chain.weights)
     np.add.at(weights, rows, miss.reshape(-1, k)[owners])
-    pairs = real[1:] & real[:-1]
-    wanted = np.zeros((k, k))
-    np.add.at(wanted, (labels[:-1][pairs], labels[1:][pairs]), 1)
-    # The expected moves, from the messages on both sides of each pair.
-    go = np.exp(chain.moves - chain.moves.max())
-    joint = guess[:-1][pairs][:, :, None] * go * guess[1:][pairs][:, None, :]
-    moves = (wanted - (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)) / max(1, pairs.sum())
+    moves = (seen_moves(labels, real, k) - expected) / max(1, real.sum())
     for part, grad, square in zip((chain.weights, chain.moves), (weights, moves), squares, strict=True):
         square += grad * grad
         part += RATE * 4 * grad / np.sqrt(square)
@@ -151,15 +126,11 @@ def _label(chain: Chain, texts: list[str], memo: dict[str, int], table: list) ->
     ids = np.fromiter((memo[w] for text in words for w in text), np.int64, sizes.sum())
     totals = np.zeros((len(texts), len(chain.languages)))
     if len(ids):
-        counts = -(-sizes // SEGMENT)
-        owner = np.repeat(np.arange(len(texts)), counts)
+        owner, at, real, core = windows(sizes, SEGMENT, CONTEXT)
         begin = np.cumsum(sizes) - sizes
-        core = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * SEGMENT
-        at = core + np.arange(-CONTEXT, SEGMENT + CONTEXT)[:, None]
-        real = (at >= 0) & (at < sizes[owner])
         scores = table[0][ids[np.where(real, at + begin[owner], 0)]]
-        inner = real & (at >= core) & (at < core + SEGMENT)
-        np.add.at(totals, owner, (marginals(scores, real, chain.moves) * inner[:, :, None]).sum(axis=0))
+        chances = forward_backward(scores, real, chain.moves)[0]
+        np.add.at(totals, owner, (chances * core[:, :, None]).sum(axis=0))
     share = totals / np.maximum(sizes, 1)[:, None]
     best = share.argmax(axis=1) if len(chain.languages) else np.zeros(len(texts), int)
     return [[chain.languages[b] if n and chain.languages else UNKNOWN for b, n in zip(best, sizes, strict=True)],
