@@ -32,7 +32,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Entries a task remembers before it starts afresh; bounds memory, never results.
-MEMO_SIZE = 300_000
+MEMO_SIZE = 200_000
 
 
 class OddSpacing(Exception):

@@ -30,7 +30,7 @@ SEQUENCE, EPOCHS, BATCH, RATE = 48, 6, 128, 0.05
 
 # A text goes through the chain in segments, each with some words of its neighbours as context.
 SEGMENT, CONTEXT = 256, 16
-MEMO_SIZE = 600_000
+MEMO_SIZE = 300_000
 
 
 def features(word: str) -> list[str]:

@@ -6,30 +6,30 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-# Characters and rows handed to a work function at once. These bound a task's
-# memory only; a longer text goes alone, in one piece.
-SLICE_CHARS = 4_000_000
+# Bytes and rows handed to a work function at once. These bound a task's memory
+# only; a longer text goes alone, in one piece.
+SLICE_BYTES = 1_000_000
 SLICE_ROWS = 2_000
 
 Work = Callable[[list[str | None]], list]
 
 
-def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Row ranges of bounded size that together cover ``texts``."""
-    start, chars = 0, 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
-        if i > start and (chars + size > SLICE_CHARS or i - start >= SLICE_ROWS):
+def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Row ranges of bounded size that together cover texts of the given sizes."""
+    start, held = 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and (held + size > SLICE_BYTES or i - start >= SLICE_ROWS):
             yield start, i
-            start, chars = i, 0
-        chars += size
-    if start < len(texts):
-        yield start, len(texts)
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Work], fields: StructType,
@@ -47,9 +47,9 @@ def map_texts(docs: DataFrame, make: Callable[[], Work], fields: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
-                columns = work(texts[start:end])
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for start, end in slices(sizes):
+                columns = work(batch.column(1).slice(start, end - start).to_pylist())
                 ids = batch.column(0).slice(start, end - start).cast(arrow.field(0).type)
                 made = [pa.array(values, type=field.type)
                         for values, field in zip(columns, islice(arrow, 1, None), strict=True)]

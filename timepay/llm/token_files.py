@@ -37,7 +37,7 @@ BLOCK_TOKENS = 1 << 20
 # A pair that occurs less often in a block gets no rule.
 MIN_PAIRS = 24
 
-MEMO_SIZE = 600_000
+MEMO_SIZE = 400_000
 
 
 @lru_cache(maxsize=2)
