@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepay.llm.byte_bpe import decode_tokens, encode_texts, read_rank_file
+from timepay.llm.byte_bpe import encode_texts, read_rank_file
 from timepay.llm.decontamination import find_leaks
 from timepay.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from timepay.llm.near_dedup import near_duplicates
@@ -55,8 +55,7 @@ def personal_data_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they decode to."""
-    ranks = read_rank_file()
-    tokens = decode_tokens(encode_texts(docs, ranks), ranks)
+    tokens = encode_texts(docs, read_rank_file(), decoded=True)
     return tokens.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 

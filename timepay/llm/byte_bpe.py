@@ -32,7 +32,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Entries a task remembers before it starts afresh; bounds memory, never results.
-MEMO_SIZE = 200_000
+MEMO_SIZE = 120_000
 
 
 class OddSpacing(Exception):
@@ -206,45 +206,51 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def decode(table: list[bytes], ids: bytes) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
+                 decoded: bool = False) -> DataFrame:
     """``id_col``, ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit) of each text.
 
-    Null and empty texts have no tokens. Repeated rows are encoded alike, and
-    special-token strings in a text are ordinary text.
+    ``decoded`` adds the column of that name, decoded from the ids in the same pass. Null and
+    empty texts have no tokens. Repeated rows are encoded alike, and special-token strings in
+    a text are ordinary text.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def make():
-        encode = encoder_of(shipped.value).encode
+        encode, table = encoder_of(shipped.value).encode, token_table(shipped.value)
 
         def work(texts):
             ids = [encode(text) if text else b"" for text in texts]
-            return [[len(x) // 4 for x in ids], ids]
+            columns = [[len(x) // 4 for x in ids], ids]
+            return [*columns, [decode(table, x) for x in ids]] if decoded else columns
         return work
 
-    return map_texts(docs, make, StructType([
-        StructField("n_tokens", LongType()), StructField("token_ids", BinaryType())]),
-        id_col, text_col)
+    fields = [StructField("n_tokens", LongType()), StructField("token_ids", BinaryType()),
+              StructField("decoded", BinaryType())]
+    return map_texts(docs, make, StructType(fields if decoded else fields[:2]), id_col, text_col)
 
 
 def decode_tokens(tokens: DataFrame, rank_file: bytes, ids_col: str = "token_ids") -> DataFrame:
-    """``tokens`` with the column ``decoded``: the bytes that the ids in ``ids_col`` stand for."""
+    """``tokens`` with the column ``decoded``: the bytes that stored ids in ``ids_col`` stand for."""
     shipped = tokens.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf(BinaryType())
-    def decode(ids: pd.Series) -> pd.Series:
+    def decoded(ids: pd.Series) -> pd.Series:
         table = token_table(shipped.value)
-        return ids.map(lambda x: None if x is None else b"".join(
-            map(table.__getitem__, np.frombuffer(x, "<u4").tolist())))
+        return ids.map(lambda x: None if x is None else decode(table, x))
 
-    return tokens.withColumn("decoded", decode(F.col(ids_col)))
+    return tokens.withColumn("decoded", decoded(F.col(ids_col)))
 
 
 def byte_bpe_job(spark: SparkSession, tables_dir: str,
                  tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and decoded bytes."""
     ranks = read_rank_file(tokenizer_dir)
-    tokens = decode_tokens(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    tokens = encode_texts(read_table(spark, tables_dir, "documents"), ranks, decoded=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
