@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+PROBE = 3  # symbols searched alone where a search stopped
+
 
 class Ranks:
     """Number of ones before a position of a bit array, stored packed."""
@@ -101,24 +103,38 @@ class FMIndex:
 
         Yields arrays (sequence, start, end). A search starts at a stretch's right end and
         goes left as long as a smaller owner has it. It then starts again at the last end
-        that could belong to a match not yet reported.
+        that could belong to a match not yet reported. Where a search stops short, the few
+        symbols around the stop are searched alone: if no smaller owner has them either, no
+        match holds them, and all ends to their right are passed over at once.
         """
         row = np.flatnonzero(self.sizes >= least)
         end = self.sizes[row].copy()
         at, low, high = end.copy(), np.zeros(len(row), np.int64), np.full(len(row), len(self.text))
+        # During such a probe: where it has to get to, and the end to go on from if it does.
+        floor, resume = np.zeros(len(row), np.int64), np.full(len(row), -1)
         while len(row):
-            going = at > 0
+            probing = resume >= 0
+            going = at > floor
             symbol = self.text[self.starts[row] + np.maximum(at, 1) - 1]
             lower, upper = self.extend(symbol, low, high)
             fits = going & (upper > lower)
             fits[fits] = self.first_owner(lower[fits], upper[fits]) < owners[row[fits]]
-            low, high, at = np.where(fits, lower, 0), np.where(fits, upper, len(self.text)), at - fits
+            at = at - fits
             stopped = ~fits
-            done = stopped & (end - at >= least)
+            done = stopped & ~probing & (end - at >= least)
             if done.any():
                 yield row[done], at[done], end[done]
-            end = np.where(stopped, np.where(done, at + least - 1, end - 1), end)
+            finished = done & (at == 0)
+            short = stopped & ~probing & ~done
+            probe_end = np.minimum(at - 1 + PROBE, end - 1)
+            following = np.where(done, at + least - 1, np.where(probing & ~going, resume, end - 1))
+            following = np.where(short, probe_end, following)
+            resume = np.where(short, end - 1, np.where(stopped, -1, resume))
+            floor = np.where(short, at - 1, np.where(stopped, 0, floor))
+            low, high = np.where(fits, lower, 0), np.where(fits, upper, len(self.text))
+            end = np.where(stopped, following, end)
             at = np.where(stopped, end, at)
-            alive = (end >= least) & ~(done & ~going)
+            alive = (np.maximum(end, resume) >= least) & ~finished
             if not alive.all():
-                row, end, at, low, high = (x[alive] for x in (row, end, at, low, high))
+                row, end, at, low, high, floor, resume = (
+                    x[alive] for x in (row, end, at, low, high, floor, resume))
