@@ -41,6 +41,33 @@ def test_overtime_example_rounds_once(spark):
     assert row.overtime_pay == Dec("140.63")
 
 
+def test_pay_lines_round_exact_half_cents_up(spark):
+    # Salary 11.00 is 0.75 an hour (11 x 12 / 22 / 8); every expected value is worked out by hand.
+    schema = ("employee_id bigint, payroll_period_id bigint, attendance_date date, tardiness_minutes int, "
+              "undertime_minutes int, overtime_minutes int, night_diff_minutes int, worked_minutes int, "
+              "is_workday boolean, monthly_salary decimal(12,2)")
+    salary = Dec("11.00")
+    facts = spark.createDataFrame([
+        (1, 1, D(2026, 3, 2), 2, 6, 8, 4, 480, True, salary),
+        (1, 1, D(2026, 3, 3), 0, 0, 0, 0, 480, True, salary),
+        (1, 1, D(2026, 4, 9), 5, 5, 0, 0, 30, True, salary),
+        (1, 1, D(2026, 8, 21), 5, 5, 0, 0, 20, True, salary),
+        (1, 1, D(2026, 8, 22), 0, 0, 2, 0, 2, True, Dec("1760.00")),
+    ], schema)
+    holidays = spark.createDataFrame([(D(2026, 4, 9), "REGULAR"), (D(2026, 8, 21), "SPECIAL"),
+                                      (D(2026, 8, 22), "SPECIAL")], "holiday_date date, holiday_type string")
+    row = pay.fact_pay_lines(facts, holidays).collect()[0]
+    assert row.tardiness_deduction == Dec("0.03")  # 2/60 x 0.75 = 0.025
+    assert row.undertime_deduction == Dec("0.08")  # 6/60 x 0.75 = 0.075
+    assert row.overtime_pay == Dec("0.13")  # 8/60 x 0.75 x 1.25 = 0.125
+    assert row.night_diff_pay == Dec("0.01")  # 4/60 x 0.75 x 0.10 = 0.005
+    assert row.regular_holiday_pay == Dec("0.38")  # 30/60 x 0.75 = 0.375
+    assert row.special_holiday_pay == Dec("0.08")  # 20/60 x 0.75 x 0.30 = 0.075
+    assert row.holiday_overtime_pay == Dec("6.76")  # 2/60 x 120 x 1.30 x 1.30
+    half = pay.fact_pay_lines(facts, holidays, overtime_premium="2.50").collect()[0]
+    assert half.overtime_pay == Dec("0.25")
+
+
 def test_holiday_type_regular_beats_special(spark):
     holidays = spark.createDataFrame([
         (D(2026, 4, 9), "SPECIAL"), (D(2026, 4, 9), " regular"), (D(2026, 8, 21), "Special"),

@@ -46,4 +46,17 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir):
     expected_raw = clean_raw_logs(files, rows)
     got_raw = spark.read.parquet(out).select(*expected_raw.columns)
     assert _same(got_raw, expected_raw)
-    assert _same(stream.read_summary(spark, summary), attendance_summary(expected_raw))
+    assert _same(stream.read_summary(spark, files, rows, summary), attendance_summary(expected_raw))
+
+
+def test_only_rejected_files_give_empty_results(spark, small_dir):
+    files = read_table(spark, small_dir, "dtr_files").withColumn("header_cells", F.array(F.lit("NOTES")))
+    rows = read_table(spark, small_dir, "dtr_rows")
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    _land(spark, files, os.path.join(root, "landing"), 1)
+    glob = os.path.join(root, "landing", "wave=*")
+    log, summary = os.path.join(root, "log"), os.path.join(root, "summary")
+    stream.start_dtr_import(spark, glob, rows, log, os.path.join(root, "a")).awaitTermination()
+    stream.start_attendance_summary(spark, glob, rows, summary, os.path.join(root, "b")).awaitTermination()
+    assert stream.read_log(spark, files, rows, log).count() == 0
+    assert stream.read_summary(spark, files, rows, summary).count() == 0

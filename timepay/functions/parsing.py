@@ -20,7 +20,7 @@ MISSING_MARKERS = ["", "nan", "nat", "none", "null", "-"]
 # Accepted date layouts: yyyy-M-d, M/d/yyyy and yyyy/M/d (one separator kind
 # per date), optionally followed by a time of day that is ignored.
 _DATE_BODY = r"(?:(\d{4})([-/])(\d{1,2})\2(\d{1,2})|(\d{1,2})/(\d{1,2})/(\d{4}))"
-_DATE_TEXT = rf"^{_DATE_BODY}(?:[ T].*)?$"
+_DATE_TEXT = rf"^{_DATE_BODY}(?:[ T]+\d{{1,2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?\s*(?:[AaPp][Mm])?)?$"
 # Rewrites any accepted date to year-month-day; groups that did not take part
 # contribute nothing.
 _DATE_CANONICAL = "$1$7-$3$5-$4$6"
@@ -58,27 +58,13 @@ def parse_date_text(col: Column) -> Column:
     return F.when(t.rlike(_DATE_TEXT), day)
 
 
-def _clock_seconds(t: Column) -> Column:
-    """Seconds after midnight of clock text, alone or after a date, else null.
-
-    24-hour H:mm[:ss] takes hours 0-23; with AM/PM, hours run 1-12. A bare
-    date is midnight.
-    """
-    clock = F.regexp_extract(t, _CLOCK_TEXT, 1)
-    meridiem = F.upper(F.regexp_extract(t, _CLOCK_TEXT, 2))
-    parts = F.split(clock, ":")
-    h, m = _int(F.get(parts, 0)), _int(F.get(parts, 1))
-    sec = F.coalesce(_int(F.get(parts, 2)), F.lit(0))
-    valid = m.between(0, 59) & sec.between(0, 59) & F.when(
-        meridiem == "", h.between(0, 23)).otherwise(h.between(1, 12))
-    hour = F.when(meridiem == "", h).otherwise(
-        h % 12 + F.when(meridiem == "PM", 12).otherwise(0))
-    return (F.when(t.rlike(_BARE_DATE), F.lit(0))
-            .when(t.rlike(_CLOCK_TEXT) & valid, hour * 3600 + m * 60 + sec))
-
-
 def with_punch_seconds(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: :func:`punch_seconds` of ``text_col``, evaluated in stages.
+    """Add ``out_col``: the seconds after midnight that a TIME IN / TIME OUT cell records, or null.
+
+    Accepted: a day fraction (0 <= x < 1, rounded half to even to the second;
+    a number >= 1 reads as midnight, a negative one as missing), 24-hour or
+    AM/PM clock text, and a real date with such a time after it (a bare date is
+    midnight). Missing markers and anything else give null; nothing fails.
 
     Each regular expression runs once per cell: the stripped text and the
     clock match are projected as columns of their own, which the optimizer
@@ -89,9 +75,12 @@ def with_punch_seconds(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     kind = f"_{out_col}_kind"
     staged = df.withColumn(t, strip_text(F.col(text_col)))
     text = F.col(t)
+    # A date in front of a time, or alone, must be a real one.
+    unreal = text.rlike(rf"^{_ANY_DATE}") & parse_date_text(text).isNull()
     staged = staged.withColumns({
         kind: (F.when(text.isNull() | F.lower(text).isin(MISSING_MARKERS), F.lit("missing"))
                .when(text.rlike(_NUMBER), F.lit("number"))
+               .when(unreal, F.lit("missing"))
                .when(text.rlike(_BARE_DATE), F.lit("date"))
                .when(text.rlike(_CLOCK_TEXT), F.lit("clock"))),
         clock: F.regexp_extract(text, _CLOCK_TEXT, 1),
@@ -115,39 +104,11 @@ def with_punch_seconds(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return staged.withColumn(out_col, value.cast("int")).drop(t, clock, meridiem, kind)
 
 
-def punch_seconds(col: Column) -> Column:
-    """Seconds after midnight encoded by a TIME IN / TIME OUT cell, or null.
-
-    Accepted: a day fraction (0 <= x < 1, rounded half to even to the second;
-    a number >= 1 reads as midnight, a negative one as missing), 24-hour or
-    AM/PM clock text, and date-time text of which only the time of day counts
-    (a bare date is midnight). Missing markers and anything else give null;
-    the expression never fails.
-    """
-    t = strip_text(col)
-    is_number = t.rlike(_NUMBER)
-    number = F.when(is_number, t).cast("double")
-    return (
-        F.when(t.isNull() | F.lower(t).isin(MISSING_MARKERS), F.lit(None).cast("int"))
-        .when(is_number,
-              F.when(number < 0, F.lit(None).cast("int"))
-              .when(number >= 1, F.lit(0))
-              .otherwise(F.pmod(F.bround(number * SECONDS_PER_DAY, 0).cast("int"),
-                                F.lit(SECONDS_PER_DAY))))
-        .otherwise(_clock_seconds(t))
-    )
-
-
 def at_seconds(day: Column, seconds: Column) -> Column:
     """Wall-clock timestamp (timestamp_ntz) ``seconds`` after midnight of ``day``."""
     return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
 
 
-def parse_punch(day: Column, cell: Column) -> Column:
-    """The punch a TIME IN / TIME OUT cell records, placed on its row's date."""
-    return at_seconds(day, punch_seconds(cell))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", start, end)

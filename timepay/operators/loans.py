@@ -44,7 +44,7 @@ def loan_ledger(loans: DataFrame, periods: DataFrame) -> DataFrame:
     slots = deduction_periods(periods)
     # One row holding the number of deduction periods, joined on a constant key.
     count = slots.agg(F.max("k").alias("n_periods")).withColumn("_one", F.lit(1))
-    needed = F.ceil(F.col("balance") / F.col("monthly_amortization")).cast("int")
+    needed = F.ceil(F.col("balance") / F.col("monthly_amortization"))
     rows = active.withColumn("_one", F.lit(1)).join(F.broadcast(count), "_one")
     expanded = rows.where(F.col("n_periods").isNotNull()).select(
         F.col("id").cast("bigint").alias("loan_id"),
@@ -52,7 +52,7 @@ def loan_ledger(loans: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("principal_amount").cast(MONEY).alias("principal"),
         F.col("balance").cast(MONEY).alias("balance"),
         F.col("monthly_amortization").cast(MONEY).alias("amortization"),
-        F.explode(F.sequence(F.lit(1), F.least(needed, F.col("n_periods")))).alias("k"))
+        F.explode(F.sequence(F.lit(1), F.least(needed, F.col("n_periods")).cast("int"))).alias("k"))
     before = F.col("balance") - (F.col("k") - 1) * F.col("amortization")
     deduction = F.least(F.col("amortization"), before)
     after = before - deduction

@@ -23,12 +23,12 @@ MONTHS_PER_YEAR = 12
 DEFAULT_DIVISOR = 22
 HOURS_PER_DAY = 8
 
-OVERTIME_PREMIUM = 1.25
-NIGHT_DIFF_RATE = 0.10
+OVERTIME_PREMIUM = "1.25"
+NIGHT_DIFF_RATE = "0.10"
 # Holiday premiums on top of basic pay, and the factor on holiday overtime.
-REGULAR_HOLIDAY_PREMIUM = 1.00
-SPECIAL_HOLIDAY_PREMIUM = 0.30
-HOLIDAY_OVERTIME_FACTOR = 1.30
+REGULAR_HOLIDAY_PREMIUM = "1.00"
+SPECIAL_HOLIDAY_PREMIUM = "0.30"
+HOLIDAY_OVERTIME_FACTOR = "1.30"
 HOLIDAY_HOURS_CAP_MINUTES = 480
 
 
@@ -37,13 +37,13 @@ def cents(x: Column) -> Column:
     return F.round(x.cast("decimal(38,10)"), 2).cast(MONEY)
 
 
-def dec(value: float | int) -> Column:
-    return F.lit(str(value)).cast("decimal(10,4)")
+def factor(value: str) -> Column:
+    return F.lit(value).cast("decimal(6,4)")
 
 
 def daily_rate(salary: Column, divisor: int = DEFAULT_DIVISOR) -> Column:
-    """Unrounded daily rate of a monthly salary."""
-    return salary.cast("decimal(12,2)") * F.lit(MONTHS_PER_YEAR) / F.lit(divisor)
+    """Unrounded daily rate of a monthly salary, to at least 10 decimals."""
+    return salary.cast("decimal(20,10)") * F.lit(MONTHS_PER_YEAR) / F.lit(divisor)
 
 
 def hourly_rate(salary: Column, divisor: int = DEFAULT_DIVISOR) -> Column:
@@ -122,41 +122,49 @@ def holiday_types(holidays: DataFrame) -> DataFrame:
         .otherwise(F.lit("OTHER")).alias("holiday_type"))
 
 
-def fact_pay_lines(facts: DataFrame, holidays: DataFrame) -> DataFrame:
+def fact_pay_lines(facts: DataFrame, holidays: DataFrame, divisor: int = DEFAULT_DIVISOR,
+                   overtime_premium: str = OVERTIME_PREMIUM,
+                   night_rate: str = NIGHT_DIFF_RATE) -> DataFrame:
     """Every attendance-based pay line per employee and period, in one aggregation.
 
     ``facts`` holds the attendance facts with ``payroll_period_id``,
     ``worked_minutes``, ``is_workday`` and the day's ``monthly_salary``.
     Flags tell which lines a period has a day for: ``counted_days`` (workdays
     that are no holiday), ``plain_days`` (no holiday) and ``holiday_days``.
+
+    Minutes times salary is summed exactly; the rate's one division comes last.
     """
     days = facts.join(holiday_types(holidays).withColumnRenamed("day", "attendance_date"),
                       "attendance_date", "left")
-    hourly = hourly_rate(F.col("monthly_salary"))
     on_holiday = F.col("holiday_type").isNotNull()
     counted = F.coalesce(F.col("is_workday"), F.lit(False)) & ~on_holiday
     regular = F.col("holiday_type") == "REGULAR"
     special = F.col("holiday_type") == "SPECIAL"
-    holiday_hours = F.greatest(
+    holiday_minutes = F.greatest(
         F.least(F.coalesce(F.col("worked_minutes"), F.lit(0)) - F.col("overtime_minutes"),
-                F.lit(HOLIDAY_HOURS_CAP_MINUTES)), F.lit(0)) / F.lit(60)
-    premium = F.when(regular, dec(REGULAR_HOLIDAY_PREMIUM)).when(special, dec(SPECIAL_HOLIDAY_PREMIUM))
+                F.lit(HOLIDAY_HOURS_CAP_MINUTES)), F.lit(0))
+    premium = F.when(regular, factor(REGULAR_HOLIDAY_PREMIUM)).when(special, factor(SPECIAL_HOLIDAY_PREMIUM))
+    minutes_in_year = F.lit(divisor * HOURS_PER_DAY * 60).cast("decimal(8,0)")
 
-    def total(amount: Column, where: Column) -> Column:
-        return cents(F.coalesce(F.sum(F.when(where, amount)), F.lit(0)))
+    def total(minutes: Column, where: Column, weight: Column | None = None) -> Column:
+        weighed = minutes.cast("decimal(10,0)") * F.col("monthly_salary").cast(MONEY)
+        if weight is not None:
+            weighed = weighed * weight
+        earned = F.coalesce(F.sum(F.when(where, weighed)), F.lit(0)).cast("decimal(26,8)")
+        return cents(earned * F.lit(MONTHS_PER_YEAR).cast("decimal(2,0)") / minutes_in_year)
 
     minutes_pay = {
-        "tardiness_deduction": (F.col("tardiness_minutes") * hourly / 60, counted),
-        "undertime_deduction": (F.col("undertime_minutes") * hourly / 60, counted),
-        "overtime_pay": (F.col("overtime_minutes") / 60 * hourly * dec(OVERTIME_PREMIUM), ~on_holiday),
-        "night_diff_pay": (F.col("night_diff_minutes") / 60 * hourly * dec(NIGHT_DIFF_RATE), F.lit(True)),
-        "regular_holiday_pay": (holiday_hours * hourly * dec(REGULAR_HOLIDAY_PREMIUM), regular),
-        "special_holiday_pay": (holiday_hours * hourly * dec(SPECIAL_HOLIDAY_PREMIUM), special),
-        "holiday_overtime_pay": (F.col("overtime_minutes") / 60 * hourly * (dec(1) + premium)
-                                 * dec(HOLIDAY_OVERTIME_FACTOR), on_holiday),
+        "tardiness_deduction": (F.col("tardiness_minutes"), counted),
+        "undertime_deduction": (F.col("undertime_minutes"), counted),
+        "overtime_pay": (F.col("overtime_minutes"), ~on_holiday, factor(overtime_premium)),
+        "night_diff_pay": (F.col("night_diff_minutes"), F.lit(True), factor(night_rate)),
+        "regular_holiday_pay": (holiday_minutes, regular, factor(REGULAR_HOLIDAY_PREMIUM)),
+        "special_holiday_pay": (holiday_minutes, special, factor(SPECIAL_HOLIDAY_PREMIUM)),
+        "holiday_overtime_pay": (F.col("overtime_minutes"), on_holiday,
+                                 ((F.lit(1) + premium) * factor(HOLIDAY_OVERTIME_FACTOR)).cast("decimal(8,4)")),
     }
     return days.groupBy("employee_id", "payroll_period_id").agg(
-        *[total(amount, where).alias(name) for name, (amount, where) in minutes_pay.items()],
+        *[total(*line).alias(name) for name, line in minutes_pay.items()],
         F.count_if(counted).alias("counted_days"),
         F.count_if(~on_holiday).alias("plain_days"),
         F.count_if(on_holiday).alias("holiday_days"),

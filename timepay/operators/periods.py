@@ -27,8 +27,3 @@ def with_period(df: DataFrame, date_col: str, periods: DataFrame) -> DataFrame:
     """
     days = period_days(periods).select(F.col("day").alias(date_col), "payroll_period_id")
     return df.join(days, date_col)
-
-
-def is_second_half(date_from_col: str = "date_from"):
-    """Periods starting on the 16th: the second half of their month."""
-    return F.dayofmonth(F.col(date_from_col)) == 16

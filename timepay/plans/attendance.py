@@ -14,6 +14,7 @@ from timepay.operators import shifts as shift_ops
 from timepay.operators.periods import with_period
 from timepay.operators.schedule import CALENDAR_COLUMNS, conform_schedules, schedule_calendar
 from timepay.plans.dtr import raw_logs
+from timepay.session import checkpoint_dir, scratch_folder
 from timepay.sinks.tables import replace_partitions, with_month
 from timepay.sources.tables import read_table
 
@@ -60,8 +61,9 @@ def _measure(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return measures(spark, base_dir).select("employee_id", "shift_date", *columns)
 
 
-def tardiness_minutes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _measure(spark, base_dir, "tardiness_minutes")
+def tardiness_minutes_job(spark: SparkSession, base_dir: str,
+                          grace: int = shift_ops.DEFAULT_GRACE_MINUTES) -> DataFrame:
+    return measures(spark, base_dir, grace).select("employee_id", "shift_date", "tardiness_minutes")
 
 
 def undertime_minutes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,15 +88,15 @@ def night_diff_minutes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attendance_facts_job(spark: SparkSession, base_dir: str,
                          output_path: str | None = None) -> DataFrame:
-    """The daily fact table; with ``output_path``, also saved partitioned by month.
+    """The daily fact table, saved by month to ``output_path`` or a new scratch folder.
 
-    Saving replaces only the months being rebuilt.
+    Saving replaces only the months being rebuilt; only those are returned.
     """
-    table = facts(spark, base_dir).select(*shift_ops.FACT_COLUMNS)
-    if output_path is None:
-        return table
-    replace_partitions(with_month(table, "attendance_date"), output_path, ["month"])
-    return spark.read.parquet(output_path).select(*shift_ops.FACT_COLUMNS)
+    checkpoint_dir(spark)
+    table = facts(spark, base_dir).select(*shift_ops.FACT_COLUMNS).checkpoint()
+    replace_partitions(with_month(table, "attendance_date"),
+                       output_path or scratch_folder(spark, "attendance-facts"), ["month"])
+    return table
 
 
 def absences_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from timepay.operators.audit import AUDIT_COLUMNS, audit_log
 from timepay.sinks.exports import (PUNCH_HEADERS, RAW_HEADERS, SUMMARY_HEADERS, punch_log_text,
                                    raw_log_text, with_headers, write_csv)
 from timepay.sinks.tables import replace_partitions
+from timepay.session import checkpoint_dir, scratch_folder
 from timepay.sources.dtr import validate_files
-from timepay.sources.tables import read_table, spread
+from timepay.sources.tables import read_table
 
 
 def landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ``dtr_files`` and ``dtr_rows`` tables under ``base_dir``."""
-    return read_table(spark, base_dir, "dtr_files"), spread(read_table(spark, base_dir, "dtr_rows"))
+    return read_table(spark, base_dir, "dtr_files"), read_table(spark, base_dir, "dtr_rows")
 
 
 def raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,49 +101,51 @@ def ordered_outputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("row_number", *[c for c in rows.columns])
 
 
-def raw_log_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return raw_log_text(raw_logs(spark, base_dir))
+def raw_log_export_job(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """The raw log in export order, also written as CSV to ``output_path`` or a new scratch folder."""
+    export = raw_log_text(raw_logs(spark, base_dir))
+    write_csv(with_headers(export, RAW_HEADERS), output_path or scratch_folder(spark, "raw-log"))
+    return export
 
 
 def biometric_audit_log_job(spark: SparkSession, base_dir: str,
                             output_path: str | None = None) -> DataFrame:
-    """Audit of every current import's rows; with ``output_path``, saved partitioned by source file.
+    """Audit of every current import's rows, saved by source file to ``output_path`` or a scratch folder.
 
     The partition key is a hash of the source file name, so writing a
     re-imported file replaces the partition holding its earlier import.
     """
     audit = audit_log(*landed(spark, base_dir))
-    if output_path is None:
-        return audit
     keyed = audit.withColumn("source_key", F.xxhash64("source_file"))
-    replace_partitions(keyed, output_path, ["source_key"])
-    return spark.read.parquet(output_path).select(*AUDIT_COLUMNS)
+    replace_partitions(keyed, output_path or scratch_folder(spark, "audit-log"), ["source_key"])
+    return audit.select(*AUDIT_COLUMNS)
 
 
-def batch_import(spark: SparkSession, base_dir: str, output_dir: str | None = None
-                 ) -> tuple[DataFrame, dict]:
+def batch_import(spark: SparkSession, base_dir: str, output_dir: str
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The whole DTR run: validate, clean, reshape, summarize and export.
 
-    Returns the daily summary and a report: the rejected files with their
-    missing columns (a DataFrame) and the run's counts (one aggregate row). With ``output_dir``, the raw log,
-    punch log and summary exports are written under it as header-carrying
-    CSV, replacing earlier contents.
+    Returns the daily summary, the rejected files with their missing columns and the
+    run's counts. All three and the raw and punch logs are written under ``output_dir``,
+    replacing earlier contents. The cleaned log is saved once and read for each.
     """
     files, rows = landed(spark, base_dir)
-    raw = clean_raw_logs(files, rows)
+    checkpoint_dir(spark)
+    raw = clean_raw_logs(files, rows).checkpoint()
     day_summary = attendance.attendance_summary(raw)
     rejected = validate_files(files).where(~F.col("accepted")).select(
-        "file_id", "source_file", "missing_columns")
-    stats = metrics.run_statistics(raw).first().asDict()
-    if output_dir is not None:
-        base = output_dir.rstrip("/")
-        write_csv(with_headers(raw_log_text(raw), RAW_HEADERS), f"{base}/raw_logs")
-        write_csv(with_headers(punch_log_text(attendance.punch_logs(raw)), PUNCH_HEADERS),
-                  f"{base}/punch_logs")
-        write_csv(with_headers(day_summary, SUMMARY_HEADERS), f"{base}/summary")
-    return day_summary, {"rejected_files": rejected, "statistics": stats}
+        "file_id", "source_file", F.array_join("missing_columns", ",").alias("missing_columns"))
+    counts = metrics.run_statistics(raw)
+    base = output_dir.rstrip("/")
+    write_csv(with_headers(raw_log_text(raw), RAW_HEADERS), f"{base}/raw_logs")
+    write_csv(with_headers(punch_log_text(attendance.punch_logs(raw)), PUNCH_HEADERS), f"{base}/punch_logs")
+    write_csv(with_headers(day_summary.orderBy("employee_code", "attendance_date", "employee_name"),
+                           SUMMARY_HEADERS), f"{base}/summary")
+    write_csv(rejected, f"{base}/rejected_files")
+    write_csv(counts, f"{base}/run_statistics")
+    return day_summary, rejected, counts
 
 
 def dtr_batch_import_job(spark: SparkSession, base_dir: str,
                          output_dir: str | None = None) -> DataFrame:
-    return batch_import(spark, base_dir, output_dir)[0]
+    return batch_import(spark, base_dir, output_dir or scratch_folder(spark, "dtr-run"))[0]

@@ -22,7 +22,7 @@ from timepay.operators.absences import absences, separation_dates
 from timepay.operators.periods import with_period
 from timepay.plans import attendance as att
 from timepay.plans.people import masterfile
-from timepay.session import checkpoint_dir
+from timepay.session import checkpoint_dir, scratch_folder
 from timepay.sinks.tables import replace_partitions, upsert
 from timepay.sources.tables import read_table
 
@@ -40,9 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
 class PayPlan:
     """The tables and shared intermediate results of one pay computation."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, reuse_facts: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str, reuse_facts: bool = False,
+                 last_days: DataFrame | None = None):
         """``reuse_facts`` checkpoints the calendar, facts and pre-tax run, for jobs
-        that read them from several branches."""
+        that read them from several branches. ``last_days`` (employee_id, separated_on)
+        limits the plan to these employees and to their days of employment."""
+        self.last_days = last_days
         self.spark = spark
         self.base_dir = base_dir
         self.reuse_facts = reuse_facts
@@ -50,14 +53,21 @@ class PayPlan:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def employed(self, days: DataFrame, date_col: str) -> DataFrame:
+        """``days`` up to each employee's last day; all of them in a plan without last days."""
+        if self.last_days is None:
+            return days
+        return (days.join(self.last_days, "employee_id")
+                .where(F.col(date_col) <= F.col("separated_on")).drop("separated_on"))
+
     @cached_property
     def calendar(self) -> DataFrame:
-        calendar = att.calendar(self.spark, self.base_dir)
+        calendar = self.employed(att.calendar(self.spark, self.base_dir), "calendar_date")
         return materialize(calendar) if self.reuse_facts else calendar
 
     @cached_property
     def facts(self) -> DataFrame:
-        facts = att.facts(self.spark, self.base_dir)
+        facts = self.employed(att.facts(self.spark, self.base_dir), "attendance_date")
         return materialize(facts) if self.reuse_facts else facts
 
     @cached_property
@@ -81,7 +91,14 @@ class PayPlan:
     def basic_pay(self) -> DataFrame:
         days = with_period(self.calendar.select("employee_id", "calendar_date"),
                            "calendar_date", self.periods)
-        return pay.basic_pay(self.salary_on(days, "calendar_date"))
+        full = pay.basic_pay(self.salary_on(days, "calendar_date"))
+        if self.last_days is None:
+            return full
+        period = self.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"), "date_from", "date_to")
+        worked = F.date_diff(F.least("date_to", "separated_on"), "date_from") + 1
+        share = full.join(period, "payroll_period_id").join(self.last_days, "employee_id")
+        return share.select(*KEYS, pay.cents(F.col("basic_pay") * worked / (
+            F.date_diff("date_to", "date_from") + 1)).alias("basic_pay"))
 
     # --- attendance pay lines ---------------------------------------------
 
@@ -152,7 +169,11 @@ class PayPlan:
         return pay.period_extras(self.table("pay_entries"))
 
     def loan_ledger(self) -> DataFrame:
-        return loan_ops.loan_ledger(self.table("loans"), self.periods)
+        ledger = loan_ops.loan_ledger(self.table("loans"), self.periods)
+        if self.last_days is None:
+            return ledger
+        starts = self.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"), "date_from")
+        return self.employed(ledger.join(starts, "payroll_period_id"), "date_from").drop("date_from")
 
     def loan_deductions(self) -> DataFrame:
         return self.loan_ledger().groupBy(*KEYS).agg(
@@ -276,32 +297,33 @@ def withholding_tax_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_ledger_job(spark: SparkSession, base_dir: str,
                     ledger_path: str | None = None) -> DataFrame:
-    """Loan deductions; with ``ledger_path``, recorded as ledger transactions by period."""
+    """Loan deductions, recorded by period at ``ledger_path`` or in a new scratch folder."""
     ledger = PayPlan(spark, base_dir).loan_ledger().select(*loan_ops.LEDGER_COLUMNS)
-    if ledger_path is None:
-        return ledger
-    replace_partitions(ledger, ledger_path, ["payroll_period_id"])
-    return spark.read.parquet(ledger_path).select(*loan_ops.LEDGER_COLUMNS)
+    replace_partitions(ledger, ledger_path or scratch_folder(spark, "loan-ledger"), ["payroll_period_id"])
+    return ledger
 
 
 def loan_status_update_job(spark: SparkSession, base_dir: str,
                            loans_path: str | None = None) -> DataFrame:
-    """Loans after the year's deductions; with ``loans_path``, merged into that table by id."""
+    """Loans after the year's deductions, merged by id into ``loans_path``.
+
+    Without a path, or where no table is there yet, the loans table itself is the start.
+    """
     plan = PayPlan(spark, base_dir)
     state = loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger())
-    if loans_path is None:
-        return state
-    return upsert(state, loans_path, ["id"]).select(*loan_ops.LOAN_COLUMNS)
+    upsert(state, loans_path or scratch_folder(spark, "loans"), ["id"], initial=plan.table("loans"))
+    return state
 
 
 def payroll_run_job(spark: SparkSession, base_dir: str,
                     runs_path: str | None = None) -> DataFrame:
-    """Gross, deductions and net per employee and period; with ``runs_path``, saved by period."""
-    run = PayPlan(spark, base_dir, reuse_facts=True).run.select(*run_ops.RUN_COLUMNS)
-    if runs_path is None:
-        return run
-    replace_partitions(run, runs_path, ["payroll_period_id"])
-    return spark.read.parquet(runs_path).select(*run_ops.RUN_COLUMNS)
+    """Gross, deductions and net per employee and period, saved by period.
+
+    They go to ``runs_path`` or a new scratch folder; only the periods computed are returned.
+    """
+    run = materialize(PayPlan(spark, base_dir, reuse_facts=True).run.select(*run_ops.RUN_COLUMNS))
+    replace_partitions(run, runs_path or scratch_folder(spark, "payroll-runs"), ["payroll_period_id"])
+    return run
 
 
 def payroll_register_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,12 +333,11 @@ def payroll_register_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payslips_job(spark: SparkSession, base_dir: str,
                  output_path: str | None = None) -> DataFrame:
-    """Payslip documents; with ``output_path``, one JSON document per row, partitioned by period."""
+    """Payslips, exported as one JSON document each by period to ``output_path`` or a scratch folder."""
     plan = PayPlan(spark, base_dir, reuse_facts=True)
-    slips = run_ops.payslips(plan.run, plan.table("employees"), plan.periods)
-    if output_path is None:
-        return slips
-    slips.write.mode("overwrite").partitionBy("payroll_period_id").json(output_path)
+    slips = materialize(run_ops.payslips(plan.run, plan.table("employees"), plan.periods))
+    slips.write.mode("overwrite").partitionBy("payroll_period_id").json(
+        output_path or scratch_folder(spark, "payslips"))
     return slips
 
 
@@ -331,29 +352,25 @@ def annualized_tax_job(spark: SparkSession, base_dir: str, year: int = YEAR) ->
 
 
 def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
-    """Final pay of separated employees, from the pay lines already computed for the year.
-
-    remaining_salary is the net pay of the period holding the separation date;
-    open loan balances left after the year's deductions are withheld; unused
-    sick leave is converted; the 13th month is pro-rated by the year's net
-    basic pay up to separation; the year-end tax balance is settled (a
-    negative balance is a refund). final_pay = remaining_salary +
-    leave_conversion + thirteenth_month - open_loans - tax_balance.
+    """Final pay of employees separated in ``year``; nothing after the separation date counts.
+
+    remaining_salary is the net pay of the period holding the separation date, its
+    basic pay cut to the days employed; loan balances still open after the
+    deductions withheld until then are taken; unused sick leave is converted; the
+    13th month is the year's net basic pay up to separation over twelve; the tax
+    balance on pay up to separation is settled (negative: a refund). final_pay =
+    remaining_salary + leave_conversion + thirteenth_month - open_loans - tax_balance.
     """
-    plan = PayPlan(spark, base_dir, reuse_facts=True)
-    separated = separation_dates(plan.table("employee_changes")).join(
-        plan.table("employees").select(F.col("id").cast("bigint").alias("employee_id")),
-        "employee_id", "left_semi")
+    changes, employees = (read_table(spark, base_dir, n) for n in ("employee_changes", "employees"))
+    separated = materialize(separation_dates(changes).where(F.year("separated_on") == year).join(
+        employees.select(F.col("id").cast("bigint").alias("employee_id")), "employee_id", "left_semi"))
+    plan = PayPlan(spark, base_dir, reuse_facts=True, last_days=separated)
     periods = plan.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"),
                                   "date_from", "date_to")
-    run = plan.run.join(periods, "payroll_period_id")
-    last = (run.join(separated, "employee_id")
-            .where((F.col("date_from") <= F.col("separated_on"))
-                   & (F.col("separated_on") <= F.col("date_to")))
+    run = plan.run.join(periods, "payroll_period_id").join(separated, "employee_id")
+    last = (run.where(F.col("separated_on").between(F.col("date_from"), F.col("date_to")))
             .groupBy("employee_id").agg(F.sum("net_pay").alias("remaining_salary")))
-    up_to = (run.join(separated, "employee_id")
-             .where((F.year("date_to") == year) & (F.col("date_from") <= F.col("separated_on"))))
-    net_basic = up_to.groupBy("employee_id").agg(F.sum(
+    net_basic = run.where(F.year("date_to") == year).groupBy("employee_id").agg(F.sum(
         F.col("basic_pay") - F.col("absence_deduction") - F.col("unpaid_leave_deduction"))
         .alias("net_basic"))
     loans = loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepay.operators import employees as emp
 from timepay.plans.dtr import raw_logs
+from timepay.session import scratch_folder
 from timepay.sinks.tables import upsert
 from timepay.sources.tables import read_table
 
@@ -21,11 +22,14 @@ def conform_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def employee_masterfile_job(spark: SparkSession, base_dir: str,
                             master_path: str | None = None) -> DataFrame:
-    """Latest state per employee; with ``master_path``, upserted into that table by id."""
+    """Latest state per employee, upserted by id into the table at ``master_path``.
+
+    Without a path, or where no table is there yet, the employee master itself is the start.
+    """
     state = masterfile(spark, base_dir).select(*emp.MASTERFILE_COLUMNS)
-    if master_path is None:
-        return state
-    return upsert(state, master_path, ["id"]).select(*emp.MASTERFILE_COLUMNS)
+    upsert(state, master_path or scratch_folder(spark, "employee-master"), ["id"],
+           initial=read_table(spark, base_dir, "employees"))
+    return state
 
 
 def resolve_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ settings.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive query execution re-plans joins from
@@ -51,3 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set for this session")
         context.setCheckpointDir(path)
     return path
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the session's shared checkpoint folder, for results without a given path."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

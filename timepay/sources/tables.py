@@ -24,14 +24,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table already scans as many splits, so this adds no shuffle; a
-    small one stored in few row groups (which parquet cannot split further)
-    would otherwise parse its rows on a handful of cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

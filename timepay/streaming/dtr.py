@@ -7,24 +7,19 @@ join on ``file_id``), validated and cleaned with the same expressions as the
 batch job.
 
 Exactly once: the streaming checkpoint records which landing files each
-batch consumed, and every sink write is keyed by the batch id or by the
-summary key, so a batch replayed after a stop rewrites the same output
+batch consumed, and every sink write is keyed by the batch id, so a batch replayed after a stop rewrites the same output
 instead of adding to it.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from timepay.operators.attendance import KEYS, SUMMARY_COLUMNS, duration_columns
 from timepay.operators.cleaning import RAW_LOG_COLUMNS, clean_raw_logs
-from timepay.session import checkpoint_dir
+from timepay.session import scratch_folder
 from timepay.sources.tables import read_table
 
 BATCH_COLUMN = "import_batch"
@@ -40,9 +35,10 @@ def landing_stream(spark: SparkSession, files_path: str, files_per_batch: int |
     return reader.parquet(files_path)
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the session's shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` within the range of file ids of one batch, so that the scan skips other row groups."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return rows.where(F.col("file_id").between(first, last))
 
 
 def import_batch(files: DataFrame, rows: DataFrame, batch_id: int, output_path: str) -> None:
@@ -51,9 +47,12 @@ def import_batch(files: DataFrame, rows: DataFrame, batch_id: int, output_path:
     Dynamic partition overwrite makes a replayed batch replace its earlier
     partial output rather than append a second copy.
     """
-    cleaned = clean_raw_logs(files, rows).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(output_path))
+    write_batch(clean_raw_logs(files, rows_of(files, rows)), batch_id, output_path)
+
+
+def write_batch(df: DataFrame, batch_id: int, output_path: str) -> None:
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(output_path))
 
 
 def start_dtr_import(spark: SparkSession, files_path: str, rows: DataFrame, output_path: str,
@@ -69,12 +68,7 @@ def start_dtr_import(spark: SparkSession, files_path: str, rows: DataFrame, outp
 
 
 def daily_spans(cleaned: DataFrame) -> DataFrame:
-    """Streaming aggregate per employee code, name and date: punch span and counts.
-
-    Algebraic aggregates only, so Spark keeps one state row per key and
-    merges rows of a day that arrive in different files. No watermark: files
-    may land weeks after their dates and must still count.
-    """
+    """Punch span and counts per employee code, name and date; such rows can be merged further."""
     return cleaned.groupBy(*KEYS).agg(
         F.min(F.least("time_in", "time_out")).alias("first"),
         F.max(F.greatest("time_in", "time_out")).alias("last"),
@@ -83,55 +77,39 @@ def daily_spans(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _same_key(left: DataFrame, right: DataFrame):
-    cond = None
-    for k in KEYS:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def merge_summary(updates: DataFrame, summary_path: str) -> None:
-    """Upsert updated day aggregates into the summary table, rewriting only touched months.
-
-    ``updates`` carries the full current aggregate of every changed key (the
-    streaming state holds the totals), so replaying a batch writes the same
-    rows again.
-    """
-    spark = updates.sparkSession
-    fresh = updates.withColumn("month", F.date_format("attendance_date", "yyyy-MM"))
-    try:
-        stored = spark.read.parquet(summary_path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        months = fresh.select("month").distinct()
-        kept = stored.join(months, "month", "left_semi")
-        kept = kept.join(fresh, _same_key(kept, fresh), "left_anti")
-        fresh = kept.unionByName(fresh)
-    checkpoint_dir(spark)
-    merged = fresh.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(summary_path))
+def summarize_batch(files: DataFrame, rows: DataFrame, batch_id: int, summary_path: str) -> None:
+    """Save one batch's employee-days, in place of an earlier try of the same batch."""
+    write_batch(daily_spans(clean_raw_logs(files, rows_of(files, rows))), batch_id, summary_path)
 
 
 def start_attendance_summary(spark: SparkSession, files_path: str, rows: DataFrame,
                              summary_path: str, checkpoint_path: str,
                              available_now: bool = True,
                              files_per_batch: int | None = None) -> StreamingQuery:
-    """Start the live summary: day aggregates kept in streaming state, upserted per batch."""
-    stream = landing_stream(spark, files_path, files_per_batch)
-    spans = daily_spans(clean_raw_logs(stream, rows))
-    writer = (spans.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: merge_summary(batch, summary_path))
+    """Start the live summary: each batch adds its own day aggregates, merged when read.
+
+    Nothing is kept in streaming state, so files may land at any time after their dates.
+    """
+    writer = (landing_stream(spark, files_path, files_per_batch).writeStream
+              .foreachBatch(lambda batch, batch_id: summarize_batch(batch, rows, batch_id, summary_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The summary table in the daily summary's columns; days without a punch are left out."""
-    days = spark.read.parquet(summary_path)
+def read_log(spark: SparkSession, files: DataFrame, rows: DataFrame, output_path: str) -> DataFrame:
+    """The imported log; empty while every landed file was rejected."""
+    schema = clean_raw_logs(files, rows).schema
+    return spark.read.schema(schema).parquet(output_path).select(*RAW_LOG_COLUMNS)
+
+
+def read_summary(spark: SparkSession, files: DataFrame, rows: DataFrame, summary_path: str) -> DataFrame:
+    """The daily summary over all batches; days without a punch are left out."""
+    schema = daily_spans(clean_raw_logs(files, rows)).schema
+    days = spark.read.schema(schema).parquet(summary_path).groupBy(*KEYS).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("valid_punch_count").alias("valid_punch_count"),
+        F.sum("raw_row_count").alias("raw_row_count"))
     return (days.where(F.col("valid_punch_count") > 0)
             .withColumns(duration_columns(F.col("first"), F.col("last")))
             .select(*SUMMARY_COLUMNS))
@@ -150,7 +128,7 @@ def stream_dtr_import_job(spark: SparkSession, base_dir: str, output_path: str |
     rows = read_table(spark, base_dir, "dtr_rows")
     start_dtr_import(spark, landed_files_glob(base_dir), rows, output_path,
                      checkpoint_path).awaitTermination()
-    return spark.read.parquet(output_path).select(*RAW_LOG_COLUMNS)
+    return read_log(spark, read_table(spark, base_dir, "dtr_files"), rows, output_path)
 
 
 def stream_attendance_summary_job(spark: SparkSession, base_dir: str,
@@ -162,4 +140,4 @@ def stream_attendance_summary_job(spark: SparkSession, base_dir: str,
     rows = read_table(spark, base_dir, "dtr_rows")
     start_attendance_summary(spark, landed_files_glob(base_dir), rows, summary_path,
                              checkpoint_path).awaitTermination()
-    return read_summary(spark, summary_path)
+    return read_summary(spark, read_table(spark, base_dir, "dtr_files"), rows, summary_path)
