@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 PROBE = 3  # symbols searched alone where a search stopped
+# Masks of the bits below each of the 64 positions of a word.
+BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class Ranks:
@@ -23,8 +25,7 @@ class Ranks:
 
     def __call__(self, at: np.ndarray) -> np.ndarray:
         word = at >> 6
-        mask = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & mask)
+        return self.before[word] + np.bitwise_count(self.words[word] & BELOW[at & 63])
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -98,16 +99,19 @@ class FMIndex:
         begin = self.less[symbol] - self.bottom[symbol]
         return begin + both[:len(low)], begin + both[len(low):]
 
-    def earlier_matches(self, owners: np.ndarray, least: int):
+    def earlier_matches(self, owners: np.ndarray, least: int, queries: np.ndarray | None = None):
         """Stretches of at least ``least`` symbols that also occur in a sequence of a smaller owner.
 
+        ``queries`` are the sequences to search for, by default all.
+
         Yields arrays (sequence, start, end). A search starts at a stretch's right end and
         goes left as long as a smaller owner has it. It then starts again at the last end
         that could belong to a match not yet reported. Where a search stops short, the few
         symbols around the stop are searched alone: if no smaller owner has them either, no
         match holds them, and all ends to their right are passed over at once.
         """
-        row = np.flatnonzero(self.sizes >= least)
+        row = np.arange(len(self.sizes)) if queries is None else queries
+        row = row[self.sizes[row] >= least]
         end = self.sizes[row].copy()
         at, low, high = end.copy(), np.zeros(len(row), np.int64), np.full(len(row), len(self.text))
         # During such a probe: where it has to get to, and the end to go on from if it does.
@@ -116,7 +120,9 @@ class FMIndex:
             probing = resume >= 0
             going = at > floor
             symbol = self.text[self.starts[row] + np.maximum(at, 1) - 1]
-            lower, upper = self.extend(symbol, low, high)
+            lower, upper = self.less[symbol], self.less[symbol + 1]
+            begun = np.flatnonzero((at < end) & going)
+            lower[begun], upper[begun] = self.extend(symbol[begun], low[begun], high[begun])
             fits = going & (upper > lower)
             fits[fits] = self.first_owner(lower[fits], upper[fits]) < owners[row[fits]]
             at = at - fits

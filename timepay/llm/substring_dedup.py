@@ -94,6 +94,16 @@ def find_regions(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         StructField(n, LongType()) for n in ("start", "windows", "anchor", "content")]]), work)
 
 
+def find_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
+    """``id`` and ``anchor`` of every region, each pair once for a document."""
+    def work(ids, texts):
+        found = [np.unique(anchored_regions(word_hashes(t), window, anchor)[0]).view(np.int64) for t in texts]
+        return [[i for i, part in zip(ids, found, strict=True) for _ in range(len(part))],
+                np.concatenate(found)]
+
+    return _map(docs, StructType([docs.schema["id"], StructField("anchor", LongType())]), work)
+
+
 def region_words(docs: DataFrame, regions: DataFrame, window: int) -> DataFrame:
     """Word hashes of ``regions``, one row each; of ``crowded`` anchors one row for each window.
 
@@ -130,7 +140,10 @@ def indexed_matches(words: DataFrame, window: int) -> DataFrame:
         order = {i: n for n, i in enumerate(sorted(set(ids)))}
         owners = np.array([order[i] for i in ids])
         index = FMIndex([np.frombuffer(r[3], np.uint64) for r in rows], owners)
-        for row, start, end in index.earlier_matches(owners, window):
+        # Equal windows have equal anchors, so the smallest id of an anchor has nothing before it.
+        first = {r[0]: r[1] for r in reversed(rows)}
+        later = np.flatnonzero([r[1] > first[r[0]] for r in rows])
+        for row, start, end in index.earlier_matches(owners, window, later):
             base = np.array([rows[r][2] for r in row])
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids[r] for r in row], arrow.field(0).type),
@@ -160,10 +173,9 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.where(F.col("id").isNotNull())
-    regions = find_regions(docs, window, anchor)
-    shared = (regions.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    shared = (find_anchors(docs, window, anchor).groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a < b").select("anchor"))
-    regions = regions.join(shared, "anchor", "left_semi").checkpoint()
+    regions = find_regions(docs, window, anchor).join(shared, "anchor", "left_semi").checkpoint()
     distinct = regions.groupBy("anchor", "content").agg(F.min("id").alias("first"))
     kinds = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"))
     owned = regions.join(distinct, ["anchor", "content"])
