@@ -13,6 +13,7 @@ from timepay.functions.ordering import with_row_number
 from timepay.operators import attendance, metrics
 from timepay.operators.cleaning import clean_raw_logs, parse_punch_times
 from timepay.operators.audit import AUDIT_COLUMNS, audit_log
+from timepay.operators.uploads import duplicate_uploads
 from timepay.sinks.exports import (PUNCH_HEADERS, RAW_HEADERS, SUMMARY_HEADERS, punch_log_text,
                                    raw_log_text, with_headers, write_csv)
 from timepay.sinks.tables import replace_partitions
@@ -38,6 +39,11 @@ def file_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_files(read_table(spark, base_dir, "dtr_files"))
 
 
+def duplicate_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files uploaded again, each with the file that it repeats."""
+    return duplicate_uploads(*landed(spark, base_dir))
+
+
 def clean_raw_logs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_logs(spark, base_dir)
 

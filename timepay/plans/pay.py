@@ -20,10 +20,13 @@ from timepay.operators import pay
 from timepay.operators import payroll as run_ops
 from timepay.operators.absences import absences, separation_dates
 from timepay.operators.periods import with_period
+from timepay.operators.remittance import MEMBER_COLUMNS, remittance
+from timepay.operators.shifts import FACT_COLUMNS
 from timepay.plans import attendance as att
+from timepay.plans.dtr import batch_import
 from timepay.plans.people import masterfile
 from timepay.session import checkpoint_dir, scratch_folder
-from timepay.sinks.tables import replace_partitions, upsert
+from timepay.sinks.tables import replace_partitions, upsert, with_month
 from timepay.sources.tables import read_table
 
 KEYS = ["employee_id", "payroll_period_id"]
@@ -291,6 +294,15 @@ def pagibig_contribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return PayPlan(spark, base_dir).contribution("PAGIBIG")
 
 
+def government_remittance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What goes to each agency every month, by employee and member number."""
+    plan = PayPlan(spark, base_dir)
+    plan.period_salary = materialize(plan.period_salary)  # read once for each agency
+    amounts = {agency: plan.contribution(agency).withColumnRenamed(agency.lower(), "amount")
+               for agency in MEMBER_COLUMNS}
+    return remittance(amounts, plan.periods, plan.table("employees"))
+
+
 def withholding_tax_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return PayPlan(spark, base_dir, reuse_facts=True).withholding
 
@@ -350,7 +362,6 @@ def annualized_tax_job(spark: SparkSession, base_dir: str, year: int = YEAR) ->
     return PayPlan(spark, base_dir, reuse_facts=True).annualized_tax(year)
 
 
-
 def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
     """Final pay of employees separated in ``year``; nothing after the separation date counts.
 
@@ -390,3 +401,35 @@ def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataF
         "employee_id", F.col("separated_on").alias("separation_date"), "remaining_salary",
         F.col("conversion").alias("leave_conversion"), thirteenth.alias("thirteenth_month"),
         "open_loans", "tax_balance", total.cast(pay.MONEY).alias("final_pay"))
+
+
+def payroll_period_close_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Close the books of the landed periods, step by step, and return each period's totals.
+
+    Imports the landed DTR files, then saves the attendance facts, the payroll runs, the
+    loan deductions and the loans after them, each in its own folder of ``output_dir`` or
+    of a new scratch folder. Each step replaces the months or periods that it computed, and
+    loans always start from the landed table, so a close that broke off can be run again.
+    ``employees``, ``gross_pay``, ``total_deductions``, ``loan_deductions`` and ``net_pay``
+    are sums over the saved runs; ``negative_nets`` counts employees who would owe money.
+    """
+    base = (output_dir or scratch_folder(spark, "period-close")).rstrip("/")
+    batch_import(spark, base_dir, f"{base}/dtr")
+    plan = PayPlan(spark, base_dir, reuse_facts=True)
+    replace_partitions(with_month(plan.facts.select(*FACT_COLUMNS), "attendance_date"),
+                       f"{base}/attendance_facts", ["month"])
+    run = materialize(plan.run.select(*run_ops.RUN_COLUMNS))
+    replace_partitions(run, f"{base}/payroll_runs", ["payroll_period_id"])
+    ledger = materialize(plan.loan_ledger())
+    replace_partitions(ledger.select(*loan_ops.LEDGER_COLUMNS), f"{base}/loan_ledger", ["payroll_period_id"])
+    upsert(loan_ops.loan_status_update(plan.table("loans"), ledger), f"{base}/loans", ["id"],
+           initial=plan.table("loans"))
+    loans = ledger.groupBy("payroll_period_id").agg(F.sum("deduction").alias("loan_deductions"))
+    totals = run.groupBy("payroll_period_id").agg(
+        F.count("*").alias("employees"),
+        *[F.sum(c).alias(c) for c in ("gross_pay", "total_deductions", "net_pay")],
+        F.count_if("negative_net").alias("negative_nets"))
+    return totals.join(loans, "payroll_period_id", "left").select(
+        "payroll_period_id", "employees", "gross_pay", "total_deductions",
+        F.coalesce("loan_deductions", F.lit(0)).cast("decimal(22,2)").alias("loan_deductions"),
+        "net_pay", "negative_nets")

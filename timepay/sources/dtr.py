@@ -37,7 +37,7 @@ POSITION_COLUMNS = {
 }
 
 
-def _normalized_headers(header_cells: Column) -> Column:
+def normalized_headers(header_cells: Column) -> Column:
     return F.transform(header_cells, normalize_header)
 
 
@@ -48,7 +48,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     upper-casing; inner spaces count, so a misspelt ``TIMEOUT`` does not
     satisfy ``TIME OUT``. Extra headers never cause a rejection.
     """
-    headers = _normalized_headers(F.col("header_cells"))
+    headers = normalized_headers(F.col("header_cells"))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.filter(required, lambda name: ~F.array_contains(headers, name))
     return files.select(
@@ -65,7 +65,7 @@ def file_layouts(files: DataFrame, accepted_only: bool = True) -> DataFrame:
     A header named twice resolves to its first occurrence; an absent optional
     header gives a null position.
     """
-    headers = _normalized_headers(F.col("header_cells"))
+    headers = normalized_headers(F.col("header_cells"))
     required_ok = F.forall(
         F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
         lambda name: F.array_contains(headers, name),
