@@ -16,7 +16,7 @@ from timepay.llm.byte_bpe import encode_texts, read_rank_file
 from timepay.llm.decontamination import find_leaks
 from timepay.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from timepay.llm.near_dedup import near_duplicates
-from timepay.llm.personal_data import find_personal_data, learn_personal_data, mask_spans
+from timepay.llm.personal_data import find_personal_data, learn_personal_data
 from timepay.session import checkpoint_dir
 from timepay.sources.tables import read_table
 
@@ -27,17 +27,23 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a recognised language. ``lang`` becomes what the text is written in."""
-    found = identify_languages(docs, learn_languages(docs)).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn(
-        "lang", F.col("lang_pred")).select(*COLUMNS)
+    """Keep documents in a recognised language. ``lang`` becomes what the text is written in.
+
+    Rows without a ``doc_id`` go too, as no later decision could name them.
+    """
+    found = identify_languages(docs.where("doc_id is not null"), learn_languages(docs),
+                               keep=("text", "source", "n_chars"))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
+        .withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat a ``doc_id``, one stays.
+    """
     firsts = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS).dropDuplicates(["doc_id"])
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +54,9 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def personal_data_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, such as ``[email]``."""
-    spans = find_personal_data(docs, learn_personal_data(docs)).where(F.size("spans") > 0)
-    masked = docs.join(spans, "doc_id", "left").withColumn("text", mask_spans("text", "spans"))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    found = find_personal_data(docs, learn_personal_data(docs), keep=("lang", "source"), masked=True)
+    return found.withColumnRenamed("masked", "text").withColumn(
+        "n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,8 +152,8 @@ def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPL
 
 
 def identify_languages(docs: DataFrame, chain: Chain, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+                       text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col``, columns ``keep``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
     Null texts and texts without letters get ``und`` and score 0.
     """
@@ -168,7 +168,7 @@ def identify_languages(docs: DataFrame, chain: Chain, id_col: str = "doc_id",
         return work
 
     return map_texts(docs, make, StructType([
-        StructField("lang_pred", StringType()), StructField("score", DoubleType())]), id_col, text_col)
+        StructField("lang_pred", StringType()), StructField("score", DoubleType())]), id_col, text_col, keep)
 
 
 def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from timepay.llm.bk_tree import lowest_links
 from timepay.llm.components import components
-from timepay.llm.texts import map_texts
-from timepay.session import checkpoint_dir
+from timepay.llm.texts import map_texts, saved
 from timepay.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -99,12 +98,12 @@ def shards(values: DataFrame, max_bits: int, shard_size: int = SHARD_SIZE) -> Da
     rows = split(values.withColumn("mask", F.lit(0).cast("long")))
     small = []
     while True:
-        large = (rows.groupBy("mask", "part").count().where(F.col("count") > shard_size)
-                 .select("mask", "part").checkpoint())
+        large = saved(rows.groupBy("mask", "part").count().where(F.col("count") > shard_size)
+                      .select("mask", "part"), "large-shards")
         if large.isEmpty():
             return reduce(DataFrame.unionByName, small, rows)
         small.append(rows.join(large, ["mask", "part"], "left_anti"))
-        rows = split(rows.join(large, ["mask", "part"], "left_semi")).checkpoint()
+        rows = saved(split(rows.join(large, ["mask", "part"], "left_semi")), "split-shards")
 
 
 def shard_links(sharded: DataFrame, max_bits: int) -> DataFrame:
@@ -149,9 +148,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     A null or empty text has fingerprint zero and links like any other. Rows with a
     null id keep their fingerprint and get a component only through other rows.
     """
-    checkpoint_dir(docs.sparkSession)
-    marked = fingerprints(docs, words, id_col, text_col).checkpoint()
-    distinct = marked.groupBy("simhash").agg(F.min(id_col).alias("first_id")).checkpoint()
+    marked = saved(fingerprints(docs, words, id_col, text_col), "fingerprints")
+    distinct = saved(marked.groupBy("simhash").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     links = shard_links(shards(distinct.select("simhash"), max_bits), max_bits)
     grouped = components(links)
     firsts = (distinct.join(grouped, distinct["simhash"] == grouped["node"], "left")

@@ -15,8 +15,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -325,9 +324,25 @@ def learn_personal_data(docs: DataFrame, text_col: str = "text", rows: int = SAM
     return train([row["t"] for row in sample])
 
 
+def mask(text: str, spans: list[tuple]) -> str:
+    """The text with each span (kind, start, end, ...) replaced by its kind in brackets.
+
+    Of overlapping spans the leftmost gives the kind for all they cover.
+    """
+    parts, at = [], 0
+    for kind, start, end, *_ in sorted(spans, key=lambda s: (s[1], s[2], s[0])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``spans`` (kind, start, end in code points, end exclusive, known) of each text.
+                       text_col: str = "text", keep: tuple[str, ...] = (), masked: bool = False) -> DataFrame:
+    """``id_col``, columns ``keep`` and ``spans`` (kind, start, end, known) of each text.
+
+    Starts and ends are code points, the end exclusive. ``masked`` adds the column of that
+    name: the text with every span replaced by its kind, such as ``[email]``; null stays null.
 
     ``known`` tells spans of the known forms from the model's. Spans are ordered by kind,
     then start. Null and empty texts have none.
@@ -337,34 +352,20 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
 
     def make():
         def work(texts):
-            texts, rows = [t or "" for t in texts], []
-            for text, labels in zip(texts, tag(tagger, texts), strict=True):
+            rows, clean = [], []
+            for given, labels in zip(texts, tag(tagger, [t or "" for t in texts]), strict=True):
+                text = given or ""
                 known = base_spans(text)
                 spans = [(*s, 1) for s in known] + [(*s, 0) for s in model_spans(text, labels, known)]
+                if masked:
+                    clean.append(given if given is None else mask(given, spans))
                 rows.append([dict(zip(shape.names, s, strict=True))
                              for s in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))])
-            return [rows]
+            return [rows, clean] if masked else [rows]
         return work
 
-    return map_texts(docs, make, StructType([StructField("spans", ArrayType(shape))]), id_col, text_col)
-
-
-def mask_spans(text_col: str, spans_col: str) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    @F.pandas_udf(StringType())
-    def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def one(text, found):
-            if text is None or found is None or not len(found):
-                return text
-            parts, at = [], 0
-            for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in found):
-                if start >= at:
-                    parts += [text[at:start], f"[{kind}]"]
-                at = max(at, end)
-            return "".join([*parts, text[at:]])
-        return pd.Series([one(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
-
-    return mask(text_col, spans_col)
+    fields = [StructField("spans", ArrayType(shape)), StructField("masked", StringType())]
+    return map_texts(docs, make, StructType(fields if masked else fields[:1]), id_col, text_col, keep)
 
 
 def joined(spans):

@@ -27,7 +27,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, LongType, StringType, Stru
                                StructType)
 
 from timepay.llm.fm_index import FMIndex
-from timepay.session import checkpoint_dir
+from timepay.llm.texts import saved
 from timepay.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -171,21 +171,20 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int
 
     ``docs`` has ``id`` (unique) and ``text``. Stretches may overlap and repeat.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.where(F.col("id").isNotNull())
     shared = (find_anchors(docs, window, anchor).groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a < b").select("anchor"))
-    regions = find_regions(docs, window, anchor).join(shared, "anchor", "left_semi").checkpoint()
+    regions = saved(find_regions(docs, window, anchor).join(shared, "anchor", "left_semi"), "regions")
     distinct = regions.groupBy("anchor", "content").agg(F.min("id").alias("first"))
     kinds = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"))
     owned = regions.join(distinct, ["anchor", "content"])
     copies = (owned.where(F.col("id") > F.col("first"))
               .select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end")))
     # What is left to find out: which windows of a region other regions of its anchor have earlier.
-    words = region_words(docs, owned.where(F.col("id") == F.col("first")).join(
+    words = saved(region_words(docs, owned.where(F.col("id") == F.col("first")).join(
         kinds.where("kinds > 1"), "anchor").select(
         "id", "start", "windows", "anchor", (F.col("kinds") > anchor_regions).alias("crowded")),
-        window).checkpoint()
+        window), "region-words")
     single = words.where("words is null")
     earliest = single.groupBy("anchor").agg(F.min("id").alias("first"))
     windows = (single.join(earliest, "anchor").where(F.col("id") > F.col("first"))

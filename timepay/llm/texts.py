@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from timepay.session import scratch_folder
+
 # Bytes and rows handed to a work function at once. These bound a task's memory
 # only; a longer text goes alone, in one piece.
 SLICE_BYTES = 1_000_000
@@ -20,6 +22,17 @@ SLICE_ROWS = 2_000
 Work = Callable[[list[str | None]], list]
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder and read back.
+
+    Unlike ``checkpoint()``, which runs the last stage once to count and again to write,
+    this runs it once. Lost executors recompute nothing that was saved.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
     """Row ranges of bounded size that together cover texts of the given sizes."""
     start, held = 0, 0
@@ -33,15 +46,16 @@ def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Work], fields: StructType,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` of each row beside the ``fields`` that a work function makes of its text.
+              id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col`` of each row, its columns ``keep``, and the ``fields`` that a work function makes of its text.
 
     ``make()`` runs once per task and returns the work function, which takes a
     list of texts (null: ``None``) and returns one list of values per field.
-    Only the two named columns are read, so other columns of ``docs`` never clash.
+    Only the named columns are read, so other columns of ``docs`` never clash.
     """
-    source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
-    schema = StructType([StructField(id_col, source.schema[0].dataType), *fields])
+    source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"), *keep)
+    kept = [source.schema[0], *source.schema[2:]]
+    schema = StructType([*[StructField(f.name, f.dataType) for f in kept], *fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,10 +64,11 @@ def map_texts(docs: DataFrame, make: Callable[[], Work], fields: StructType,
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
             for start, end in slices(sizes):
                 columns = work(batch.column(1).slice(start, end - start).to_pylist())
-                ids = batch.column(0).slice(start, end - start).cast(arrow.field(0).type)
+                passed = [batch.column(i).slice(start, end - start).cast(field.type)
+                          for i, field in zip([0, *range(2, batch.num_columns)], arrow, strict=False)]
                 made = [pa.array(values, type=field.type)
-                        for values, field in zip(columns, islice(arrow, 1, None), strict=True)]
-                yield pa.RecordBatch.from_arrays([ids, *made], schema=arrow)
+                        for values, field in zip(columns, islice(arrow, len(passed), None), strict=True)]
+                yield pa.RecordBatch.from_arrays([*passed, *made], schema=arrow)
 
     return source.mapInArrow(run, schema)
 
