@@ -57,8 +57,7 @@ PAIRS = frozenset((
     "uo up ur us ut ux va ve vi vo wh wi xa xe xo xt yp yt zu ").split())
 ALLOWED = (
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",  # UUID
-    r".*(example|placeholder|changeme|your[_-]|xxxx).*",
-    r"/?([A-Za-z]+[/_-])+[A-Za-z]+/?",  # paths and hyphenated words
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",  # the key that cloud manuals print
 )
 KINDS = ("assign", "access", "hex", "entropy")
 Span = tuple[str, int, int]
@@ -149,15 +148,23 @@ def secret_parts(value: str) -> list[tuple[int, int]]:
 
 
 def entropy_spans(text: str, known: list[Span], allowed: re.Pattern) -> list[Span]:
-    """High-entropy spans of ``text`` that no ``known`` span already covers."""
+    """High-entropy spans of ``text`` that no ``known`` span already covers.
+
+    What matches ``allowed`` is left out; the characters before and after it are judged alone.
+    """
     found = []
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]):
-            continue
-        for start, end in secret_parts(m[0]):
-            start, end = start + m.start(), end + m.start()
-            if not any(a <= start and end <= b for _, a, b in known):
-                found.append(("entropy", start, end))
+        at, pieces = m.start(), []
+        for free in allowed.finditer(m[0]):
+            pieces.append((at, m.start() + free.start()))
+            at = m.start() + free.end()
+        for begin, stop in [*pieces, (at, m.end())]:
+            if stop - begin < SHORTEST:
+                continue
+            for start, end in secret_parts(text[begin:stop]):
+                start, end = start + begin, end + begin
+                if not any(a <= start and end <= b for _, a, b in known):
+                    found.append(("entropy", start, end))
     return found
 
 
@@ -166,11 +173,11 @@ def scan_secrets(docs: DataFrame, allow: tuple[str, ...] = ALLOWED, id_col: str
     """``id_col`` and ``spans`` (kind, start, end in code points, end exclusive) of each text.
 
     Spans are ordered by start, then kind. Null and empty texts have none. ``allow``
-    holds patterns of whole candidates that are no secrets; it suppresses only
-    ``entropy`` spans.
+    holds patterns of strings that are no secrets, where no letter or digit adjoins them; it
+    suppresses only ``entropy`` spans, and of these only what matches.
     """
     def make():
-        allowed = re.compile("|".join(f"(?:{p})" for p in allow)
+        allowed = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in allow)})(?![A-Za-z0-9])"
                              if allow else r"(?!)", re.IGNORECASE)
 
         def spans(text):
