@@ -47,8 +47,12 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a copy of a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a copy or long quote of a benchmark item.
+
+    Items of one word or number, such as the answer "yes", are in unrelated texts too and do not count.
+    """
+    items = read_table(spark, sf_dir, "benchmark").where(~F.col("text").rlike(r"^\s*[\p{IsLatin}\p{N}]+\s*$"))
+    leaks = find_leaks(docs, items)
     return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
 
 
