@@ -1,57 +1,60 @@
 """Document fingerprints by winnowing, in built-in column expressions only.
 
-A text's words give hashes of ``gram`` consecutive words. From every window of
-``window`` consecutive hashes the smallest is kept, the rightmost on ties, with
-its position. Two texts that share ``gram + window - 1`` consecutive words are
-thereby sure to share a kept hash, and its positions say where.
+A text gives hashes of ``gram`` consecutive characters, every run of white space
+counting as one blank. From every window of ``window`` consecutive hashes the
+smallest is kept, the rightmost on ties, with its position. Two texts that share
+``gram + window - 1`` consecutive characters are thereby sure to share a kept hash.
+Characters serve short texts and texts without spaces as well as long prose.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepay.llm.texts import id_range
 from timepay.sources.tables import read_table
 
-GRAM = 3
+GRAM = 5
 WINDOW = 4
 
 # A hash's low bits give way to its position, so that one comparison of longs picks the
-# smallest hash and then the rightmost. A string holds under 2^31 bytes, so under 2^30 words.
+# smallest hash and then the rightmost. Texts have under 2^30 characters.
 POSITION_BITS = 30
 LAST = (1 << POSITION_BITS) - 1
 
 
-def _grams(words: Column, gram: int) -> Column:
-    """Hash of each ``gram`` consecutive words (all words, if fewer) joined with its position."""
-    last = F.greatest(F.size(words) - F.lit(gram), F.lit(0))
-    hashed = lambda i: F.shiftleft(F.shiftright(
-        F.xxhash64(*[F.get(words, i + j) for j in range(gram)]), POSITION_BITS), POSITION_BITS)
-    return F.when(F.size(words) > 0, F.transform(
-        F.sequence(F.lit(0), last), lambda i: hashed(i) + (F.lit(LAST) - i))).otherwise(
-        F.array().cast("array<bigint>"))
+def _grams(text: Column, gram: int) -> Column:
+    """Hash of each ``gram`` consecutive characters (all, if fewer) joined with its position."""
+    # A match ahead takes no characters, so matches overlap. None starts inside a surrogate pair.
+    every = rf"(?s)(?=([^\x{{DC00}}-\x{{DFFF}}].{{{gram - 1}}}))"
+    parts = F.when(F.char_length(text) >= gram, F.regexp_extract_all(text, F.lit(every), F.lit(1))).when(
+        text != "", F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.transform(parts, lambda part, i: F.shiftleft(F.shiftright(
+        F.xxhash64(part), POSITION_BITS), POSITION_BITS) + (F.lit(LAST) - i))
 
 
 def _window_minima(grams: Column, window: int) -> Column:
-    last = F.greatest(F.size(grams) - F.lit(window), F.lit(0))
-    return F.when(F.size(grams) > 0, F.array_distinct(F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(grams, i + 1, window))))
-    ).otherwise(grams)
+    if window == 1:
+        return grams
+    smallest = F.transform(grams, lambda x, i: F.least(x, *[F.get(grams, i + j) for j in range(1, window)]))
+    return F.array_distinct(F.slice(smallest, 1, F.greatest(F.size(grams) - (window - 1), F.lit(1))))
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str, gram: int = GRAM,
                      window: int = WINDOW) -> DataFrame:
     """``df`` with ``name``: kept hashes of the text, each joined with its position.
 
-    :func:`hashes` and :func:`as_text` read it. Null texts and texts without words
-    keep nothing; a text shorter than a gram or window is one gram or window.
+    :func:`hashes` and :func:`as_text` read it. Null texts and blank texts
+    keep nothing; a text shorter than a gram or window is one gram or window. Positions
+    count characters of the text without outer white space, each inner run of it as one.
     """
-    words, grams = f"__{name}_words", f"__{name}_grams"
-    return (df.withColumn(words, F.filter(F.split(F.coalesce(text_col, F.lit("")), r"\s+"),
-                                          lambda w: w != ""))
-            .withColumn(grams, _grams(F.col(words), gram))
-            .withColumn(name, _window_minima(F.col(grams), window)).drop(words, grams))
+    plain, grams = f"__{name}_plain", f"__{name}_grams"
+    return (df.withColumn(plain, F.trim(F.regexp_replace(F.coalesce(text_col, F.lit("")), r"\s+", " ")))
+            .withColumn(grams, _grams(F.col(plain), gram))
+            .withColumn(name, _window_minima(F.col(grams), window)).drop(plain, grams))
 
 
 def hashes(fingerprint: str) -> Column:
@@ -73,23 +76,26 @@ def likeness(a: str, b: str) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / every)
 
 
-def with_next(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def with_next(df: DataFrame, id_col: str, columns: list[str],
+              add: Callable[[DataFrame], DataFrame] = lambda placed: placed) -> DataFrame:
     """``df`` with ``next_<column>``: the values of the row with the next larger id (last: the first).
 
     Ids are unique and not null. Rows go to ranges of ids of like size, one window each; a
     copy of each range's first row stands at the end of the range before it, so no window spans
-    the table. The driver sees one id for each range.
+    the table. The driver sees one id for each range. ``add`` adds columns once the rows are
+    in place, so that large ones are not shuffled.
     """
     placed = df.withColumn("__range", id_range(df, id_col))
+    in_place = lambda rows: add(rows.repartition("__range").sortWithinPartitions("__range", "__copy", id_col))
     firsts = [tuple(r) for r in placed.groupBy("__range").agg(F.min(id_col)).orderBy("__range").collect()]
     if not firsts:
-        return df.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        return add(df).select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     lookup = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
     copies = (placed.where(F.col(id_col).isin(list(before)))
               .withColumn("__range", lookup[F.col(id_col)]).withColumn("__copy", F.lit(True)))
     order = Window.partitionBy("__range").orderBy("__copy", id_col)
-    return (placed.withColumn("__copy", F.lit(False)).unionByName(copies)
+    return (in_place(placed.withColumn("__copy", F.lit(False)).unionByName(copies))
             .select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
             .where(~F.col("__copy")).drop("__range", "__copy"))
 
@@ -102,7 +108,7 @@ def winnowing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(with_fingerprint(docs, "text", "own"), "doc_id", ["text", "own"])
+    paired = with_next(docs, "doc_id", ["text", "own"], lambda rows: with_fingerprint(rows, "text", "own"))
     taken = F.floor(F.col("n_chars") / 4).cast("int")
     edited = (paired.withColumn("n_chars", F.char_length("text").cast("long"))
               .withColumn("edited", F.concat(
