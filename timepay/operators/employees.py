@@ -77,6 +77,24 @@ def employee_masterfile(employees: DataFrame, changes: DataFrame) -> DataFrame:
         "created_at", F.col("c.updated_at").alias("updated_at"))
 
 
+def with_latest_state(rows: DataFrame, employees: DataFrame, changes: DataFrame, columns: list[str],
+                      by: tuple[str, ...] = ("employee_id",)) -> DataFrame:
+    """``rows`` with their employee's latest recorded ``columns``, as in :func:`employee_masterfile`.
+
+    ``by`` names columns of both ``rows`` and ``changes``: only changes equal in them count.
+    """
+    recorded = [F.col("updated_at").isNotNull().alias("dated"), F.col("updated_at").alias("at")]
+    values = [F.col(c).cast(EMPLOYEE_TYPES[c]).alias(c) for c in columns]
+    feed = changes.withColumn("employee_id", F.col("employee_id").cast("bigint")).groupBy(*by).agg(
+        F.max(F.struct(F.struct(*recorded).alias("at"), F.col("change_id").cast("bigint").alias("change_id"),
+                       *values)).alias("_change"))
+    master = employees.select(F.col("id").cast("bigint").alias("employee_id"),
+                              F.struct(F.struct(*recorded).alias("at"), *values).alias("_master"))
+    changed = F.col("_change").isNotNull() & (F.col("_change.at") >= F.col("_master.at"))
+    return rows.join(feed, list(by), "left").join(master, "employee_id", "left").select(*rows.columns, *[
+        F.when(changed, F.col(f"_change.{c}")).otherwise(F.col(f"_master.{c}")).alias(c) for c in columns])
+
+
 def resolve_codes(keys: DataFrame, employees: DataFrame) -> DataFrame:
     """``keys`` (holding ``employee_code``) with the matching ``employee_id`` and ``known``.
 

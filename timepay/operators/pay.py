@@ -11,16 +11,19 @@ half up to cents once per employee and period, as the pay rules require.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepay.operators.employees import clean_upper
+from timepay.operators.policy import IN_FORCE
 
 MONEY = "decimal(12,2)"
 DAYS = "decimal(5,2)"
 # Rate rule: daily rate = monthly salary x 12 / working days per year divisor.
 MONTHS_PER_YEAR = 12
-DEFAULT_DIVISOR = 22
+DEFAULT_DIVISOR = IN_FORCE.rate_divisor
 HOURS_PER_DAY = 8
 
 OVERTIME_PREMIUM = "1.25"
@@ -50,8 +53,8 @@ def hourly_rate(salary: Column, divisor: int = DEFAULT_DIVISOR) -> Column:
     return daily_rate(salary, divisor) / F.lit(HOURS_PER_DAY)
 
 
-def salary_segments(changes: DataFrame) -> DataFrame:
-    """Salary in force from each effective date until the next, per employee.
+def salary_segments(changes: DataFrame, by: tuple[str, ...] = ("employee_id",)) -> DataFrame:
+    """Salary in force from each effective date until the next, per employee (and what else ``by`` names).
 
     Changes without an effective date or salary are no candidates. Among
     changes sharing an effective date the latest ``updated_at`` wins, then
@@ -59,27 +62,30 @@ def salary_segments(changes: DataFrame) -> DataFrame:
     """
     dated = changes.where(F.col("effective_date").isNotNull()
                           & F.col("monthly_salary").isNotNull())
-    per_date = dated.groupBy(F.col("employee_id").cast("bigint").alias("employee_id"),
-                             "effective_date").agg(
+    per_date = dated.withColumn("employee_id", F.col("employee_id").cast("bigint")).groupBy(
+        *by, "effective_date").agg(
         F.max(F.struct("updated_at", F.col("change_id").cast("bigint").alias("change_id"),
                        F.col("monthly_salary").cast(MONEY).alias("salary"))).alias("w"))
-    order = Window.partitionBy("employee_id").orderBy("effective_date")
+    order = Window.partitionBy(*by).orderBy("effective_date")
     return per_date.select(
-        F.col("employee_id").alias("_seg_employee"),
+        *[F.col(k).alias(f"_seg_{k}") for k in by],
         F.col("effective_date").alias("_seg_from"),
         F.lead("effective_date").over(order).alias("_seg_until"),
         F.col("w.salary").alias("_seg_salary"))
 
 
 def salary_as_of(keys: DataFrame, date_col: str, employees: DataFrame,
-                 changes: DataFrame, name: str = "monthly_salary") -> DataFrame:
+                 changes: DataFrame, name: str = "monthly_salary",
+                 by: tuple[str, ...] = ("employee_id",)) -> DataFrame:
     """``keys`` (holding ``employee_id`` and ``date_col``) with the salary in force that day.
 
+    ``by`` names columns of both ``keys`` and ``changes``: only changes equal in them count.
+
     Without a dated change the employee master's salary applies, null as 0.00.
     """
-    seg = salary_segments(changes)
-    hit = ((F.col("employee_id") == F.col("_seg_employee"))
-           & (F.col(date_col) >= F.col("_seg_from"))
+    seg = salary_segments(changes, by)
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_seg_{k}") for k in by])
+    hit = (same & (F.col(date_col) >= F.col("_seg_from"))
            & (F.col("_seg_until").isNull() | (F.col(date_col) < F.col("_seg_until"))))
     base = employees.select(F.col("id").cast("bigint").alias("_base_employee"),
                             F.col("monthly_salary").cast(MONEY).alias("_base_salary"))
@@ -122,29 +128,33 @@ def holiday_types(holidays: DataFrame) -> DataFrame:
         .otherwise(F.lit("OTHER")).alias("holiday_type"))
 
 
-def fact_pay_lines(facts: DataFrame, holidays: DataFrame, divisor: int = DEFAULT_DIVISOR,
-                   overtime_premium: str = OVERTIME_PREMIUM,
-                   night_rate: str = NIGHT_DIFF_RATE) -> DataFrame:
-    """Every attendance-based pay line per employee and period, in one aggregation.
+def with_holiday_type(facts: DataFrame, holidays: DataFrame) -> DataFrame:
+    return facts.join(holiday_types(holidays).withColumnRenamed("day", "attendance_date"),
+                      "attendance_date", "left")
 
-    ``facts`` holds the attendance facts with ``payroll_period_id``,
-    ``worked_minutes``, ``is_workday`` and the day's ``monthly_salary``.
-    Flags tell which lines a period has a day for: ``counted_days`` (workdays
-    that are no holiday), ``plain_days`` (no holiday) and ``holiday_days``.
+
+def on_holiday() -> Column:
+    return F.col("holiday_type").isNotNull()
+
+
+def on_counted_day() -> Column:
+    """A workday that is no holiday: late arrival and early departure cost pay."""
+    return F.coalesce(F.col("is_workday"), F.lit(False)) & ~on_holiday()
+
+
+def fact_line_sums(divisor: int | Column = DEFAULT_DIVISOR, overtime_premium: str = OVERTIME_PREMIUM,
+                   night_rate: str = NIGHT_DIFF_RATE) -> dict[str, Column]:
+    """The aggregate of each attendance-based pay line, over fact days with their ``monthly_salary``.
 
     Minutes times salary is summed exactly; the rate's one division comes last.
     """
-    days = facts.join(holiday_types(holidays).withColumnRenamed("day", "attendance_date"),
-                      "attendance_date", "left")
-    on_holiday = F.col("holiday_type").isNotNull()
-    counted = F.coalesce(F.col("is_workday"), F.lit(False)) & ~on_holiday
     regular = F.col("holiday_type") == "REGULAR"
     special = F.col("holiday_type") == "SPECIAL"
     holiday_minutes = F.greatest(
         F.least(F.coalesce(F.col("worked_minutes"), F.lit(0)) - F.col("overtime_minutes"),
                 F.lit(HOLIDAY_HOURS_CAP_MINUTES)), F.lit(0))
     premium = F.when(regular, factor(REGULAR_HOLIDAY_PREMIUM)).when(special, factor(SPECIAL_HOLIDAY_PREMIUM))
-    minutes_in_year = F.lit(divisor * HOURS_PER_DAY * 60).cast("decimal(8,0)")
+    minutes_in_year = (F.lit(divisor) * HOURS_PER_DAY * 60).cast("decimal(8,0)")
 
     def total(minutes: Column, where: Column, weight: Column | None = None) -> Column:
         weighed = minutes.cast("decimal(10,0)") * F.col("monthly_salary").cast(MONEY)
@@ -154,27 +164,46 @@ def fact_pay_lines(facts: DataFrame, holidays: DataFrame, divisor: int = DEFAULT
         return cents(earned * F.lit(MONTHS_PER_YEAR).cast("decimal(2,0)") / minutes_in_year)
 
     minutes_pay = {
-        "tardiness_deduction": (F.col("tardiness_minutes"), counted),
-        "undertime_deduction": (F.col("undertime_minutes"), counted),
-        "overtime_pay": (F.col("overtime_minutes"), ~on_holiday, factor(overtime_premium)),
+        "tardiness_deduction": (F.col("tardiness_minutes"), on_counted_day()),
+        "undertime_deduction": (F.col("undertime_minutes"), on_counted_day()),
+        "overtime_pay": (F.col("overtime_minutes"), ~on_holiday(), factor(overtime_premium)),
         "night_diff_pay": (F.col("night_diff_minutes"), F.lit(True), factor(night_rate)),
         "regular_holiday_pay": (holiday_minutes, regular, factor(REGULAR_HOLIDAY_PREMIUM)),
         "special_holiday_pay": (holiday_minutes, special, factor(SPECIAL_HOLIDAY_PREMIUM)),
-        "holiday_overtime_pay": (F.col("overtime_minutes"), on_holiday,
+        "holiday_overtime_pay": (F.col("overtime_minutes"), on_holiday(),
                                  ((F.lit(1) + premium) * factor(HOLIDAY_OVERTIME_FACTOR)).cast("decimal(8,4)")),
     }
-    return days.groupBy("employee_id", "payroll_period_id").agg(
-        *[total(*line).alias(name) for name, line in minutes_pay.items()],
-        F.count_if(counted).alias("counted_days"),
-        F.count_if(~on_holiday).alias("plain_days"),
-        F.count_if(on_holiday).alias("holiday_days"),
+    return {name: total(*line) for name, line in minutes_pay.items()}
+
+
+def whole_holiday_pay() -> Column:
+    return (F.col("regular_holiday_pay") + F.col("special_holiday_pay")
+            + F.col("holiday_overtime_pay")).cast(MONEY)
+
+
+def fact_pay_lines(facts: DataFrame, holidays: DataFrame, divisor: int = DEFAULT_DIVISOR,
+                   overtime_premium: str = OVERTIME_PREMIUM,
+                   night_rate: str = NIGHT_DIFF_RATE) -> DataFrame:
+    """Every attendance-based pay line per employee and period, in one aggregation.
+
+    ``facts`` holds the attendance facts with ``payroll_period_id``,
+    ``worked_minutes``, ``is_workday`` and the day's ``monthly_salary``.
+    Flags tell which lines a period has a day for: ``counted_days`` (workdays
+    that are no holiday), ``plain_days`` (no holiday) and ``holiday_days``.
+    """
+    sums = fact_line_sums(divisor, overtime_premium, night_rate)
+    return with_holiday_type(facts, holidays).groupBy("employee_id", "payroll_period_id").agg(
+        *[total.alias(name) for name, total in sums.items()],
+        F.count_if(on_counted_day()).alias("counted_days"),
+        F.count_if(~on_holiday()).alias("plain_days"),
+        F.count_if(on_holiday()).alias("holiday_days"),
         F.count(F.lit(1)).alias("fact_days"),
-    ).withColumn("holiday_pay", (F.col("regular_holiday_pay") + F.col("special_holiday_pay")
-                                 + F.col("holiday_overtime_pay")).cast(MONEY))
+    ).withColumn("holiday_pay", whole_holiday_pay())
 
 
 LEAVE_TYPES = ["VL", "SL", "LWOP"]
 UNPAID_TYPE = "LWOP"
+SICK_LEAVE_CAP_DAYS = 10
 
 
 def leave_usage(leave_ledger: DataFrame) -> DataFrame:
@@ -220,6 +249,22 @@ def sick_leave_credits(leave_ledger: DataFrame, year: int) -> DataFrame:
             .agg(F.sum(F.col("days").cast("decimal(12,2)")).alias("credit")))
 
 
+def unused_sick_leave(leave_ledger: DataFrame, usage: DataFrame, year: int,
+                      cap: int = SICK_LEAVE_CAP_DAYS) -> DataFrame:
+    """``unused_days`` of each employee's sick leave credit after the paid days of ``usage``, at most ``cap``."""
+    used = (usage.where((F.col("leave_type") == "SL") & (F.col("year") == year))
+            .groupBy("employee_id").agg(F.sum("paid_days").alias("used")))
+    left = F.greatest(F.col("credit") - F.coalesce("used", F.lit(0)), F.lit(0))
+    return sick_leave_credits(leave_ledger, year).join(used, "employee_id", "left").select(
+        "employee_id", F.least(left, F.lit(cap)).cast(DAYS).alias("unused_days"))
+
+
+def leave_conversion(unused: DataFrame) -> DataFrame:
+    """What the ``unused_days`` are worth at the daily rate of each row's ``monthly_salary``."""
+    return unused.select("employee_id", "unused_days", cents(
+        F.col("unused_days") * daily_rate(F.col("monthly_salary"))).alias("conversion"))
+
+
 ENTRY_TYPES = {"allowance": "ALLOWANCE", "bonus": "BONUS", "adjustment": "ADJUSTMENT"}
 
 

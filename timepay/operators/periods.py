@@ -20,10 +20,12 @@ def period_days(periods: DataFrame) -> DataFrame:
     )
 
 
-def with_period(df: DataFrame, date_col: str, periods: DataFrame) -> DataFrame:
+def with_period(df: DataFrame, date_col: str, periods: DataFrame, *more: str) -> DataFrame:
     """Rows of ``df`` with the ``payroll_period_id`` whose inclusive range holds ``date_col``.
 
+    ``more`` may name ``date_from`` and ``date_to`` of the period.
+
     Rows outside every period drop out; a day in two periods counts in both.
     """
-    days = period_days(periods).select(F.col("day").alias(date_col), "payroll_period_id")
+    days = period_days(periods).select(F.col("day").alias(date_col), "payroll_period_id", *more)
     return df.join(days, date_col)

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepay.functions.parsing import seconds_between
+from timepay.operators.policy import IN_FORCE
 
 WINDOW_BEFORE_SECONDS = 4 * 3600
 WINDOW_AFTER_SECONDS = 20 * 3600
-DEFAULT_GRACE_MINUTES = 10
-LONG_SPAN_MINUTES = 300
+DEFAULT_GRACE_MINUTES = IN_FORCE.grace_minutes
+LONG_SPAN_MINUTES = IN_FORCE.long_span_minutes
 DEFAULT_BREAK_MINUTES = 60
 
 SHIFT_COLUMNS = [
@@ -33,9 +34,11 @@ SHIFT_COLUMNS = [
 ]
 
 
-def punch_instants(raw: DataFrame) -> DataFrame:
+def punch_instants(raw: DataFrame, *more: str) -> DataFrame:
     """Distinct punch instants per code and row date, with how many cells recorded each.
 
+    Columns ``more`` of the log are kept and tell instants apart.
+
     A TIME OUT earlier than its own row's TIME IN is an overnight punch and
     moves one day later.
     """
@@ -43,10 +46,10 @@ def punch_instants(raw: DataFrame) -> DataFrame:
                       F.timestamp_add("DAY", F.lit(1), F.col("time_out"))
                       ).otherwise(F.col("time_out"))
     punches = raw.select(
-        "employee_code", "attendance_date",
+        "employee_code", "attendance_date", *more,
         F.explode(F.array(F.col("time_in"), out_time)).alias("punch_time"))
     return (punches.where(F.col("punch_time").isNotNull())
-            .groupBy("employee_code", "attendance_date", "punch_time")
+            .groupBy("employee_code", "attendance_date", "punch_time", *more)
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
@@ -62,25 +65,22 @@ def assign_shifts(instants: DataFrame, calendar: DataFrame) -> DataFrame:
         & (F.col("punch_time") < F.timestamp_add(
             "SECOND", F.lit(WINDOW_AFTER_SECONDS), F.col("shift_start"))))
     matched = (candidates.join(cal, ["employee_id", "calendar_date"], "left")
-               .select("employee_id", "attendance_date", "punch_time", "copies",
+               .select(*instants.columns,
                        F.when(in_window, F.struct("shift_start", "calendar_date")).alias("shift")))
-    best = matched.groupBy("employee_id", "attendance_date", "punch_time", "copies").agg(
-        F.max("shift").alias("shift"))
-    return best.select(
-        "employee_id", "punch_time", "copies",
-        F.coalesce(F.col("shift.calendar_date"), F.col("attendance_date")).alias("shift_date"))
+    best = matched.groupBy(*instants.columns).agg(F.max("shift").alias("shift"))
+    return best.withColumn("shift_date", F.coalesce(
+        F.col("shift.calendar_date"), F.col("attendance_date"))).drop("shift")
 
 
-def shift_attendance(raw: DataFrame, employees: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per employee and shift date with punches, plus the calendar's shift facts.
-
-    Besides :data:`SHIFT_COLUMNS` the result carries ``break_minutes`` and
-    ``is_workday`` of the shift date's calendar row (null without one).
-    """
+def punches_by_shift(raw: DataFrame, employees: DataFrame, calendar: DataFrame, *more: str) -> DataFrame:
+    """Punch instants of known employees with the ``shift_date`` that each belongs to."""
     ids = employees.select(F.col("employee_code"), F.col("id").cast("bigint").alias("employee_id"))
-    instants = punch_instants(raw).join(ids, "employee_code")
-    assigned = assign_shifts(instants, calendar)
-    shifts = assigned.groupBy("employee_id", "shift_date").agg(
+    return assign_shifts(punch_instants(raw, *more).join(ids, "employee_code"), calendar)
+
+
+def shift_spans(punches: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """First and last punch per employee, shift date and columns ``by``, with the calendar's shift."""
+    shifts = punches.groupBy("employee_id", "shift_date", *by).agg(
         F.min("punch_time").alias("first_in"),
         F.max("punch_time").alias("last_out"),
         F.sum("copies").cast("bigint").alias("punch_count"),
@@ -89,7 +89,16 @@ def shift_attendance(raw: DataFrame, employees: DataFrame, calendar: DataFrame)
         "employee_id", F.col("calendar_date").alias("shift_date"), "shift_start", "shift_end",
         "break_minutes", "is_workday")
     return shifts.join(cal, ["employee_id", "shift_date"], "left").select(
-        *SHIFT_COLUMNS, "break_minutes", "is_workday")
+        *SHIFT_COLUMNS, "break_minutes", "is_workday", *by)
+
+
+def shift_attendance(raw: DataFrame, employees: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per employee and shift date with punches, plus the calendar's shift facts.
+
+    Besides :data:`SHIFT_COLUMNS` the result carries ``break_minutes`` and
+    ``is_workday`` of the shift date's calendar row (null without one).
+    """
+    return shift_spans(punches_by_shift(raw, employees, calendar), calendar)
 
 
 def floor_minutes(start: Column, end: Column) -> Column:
@@ -106,14 +115,14 @@ def paid_minutes() -> Column:
     return floor_minutes(F.col("shift_start"), F.col("shift_end")) - F.col("break_minutes")
 
 
-def tardiness(grace: int = DEFAULT_GRACE_MINUTES) -> Column:
+def tardiness(grace: int | Column = DEFAULT_GRACE_MINUTES) -> Column:
     """Late minutes beyond the grace period, counted in full, capped at paid minutes."""
     late = F.greatest(floor_minutes(F.col("shift_start"), F.col("first_in")), F.lit(0))
     counted = F.when(late <= grace, F.lit(0)).otherwise(F.least(late, paid_minutes()))
     return F.when(_scheduled(), counted).cast("int")
 
 
-def undertime(grace: int = DEFAULT_GRACE_MINUTES) -> Column:
+def undertime(grace: int | Column = DEFAULT_GRACE_MINUTES) -> Column:
     """Minutes left before shift end, capped so tardiness plus undertime fits the paid minutes."""
     early = F.greatest(floor_minutes(F.col("last_out"), F.col("shift_end")), F.lit(0))
     capped = F.least(early, paid_minutes() - tardiness(grace))
@@ -125,19 +134,19 @@ def span_minutes() -> Column:
                   floor_minutes(F.col("first_in"), F.col("last_out")))
 
 
-def worked(long_span: int = LONG_SPAN_MINUTES) -> Column:
+def worked(long_span: int | Column = LONG_SPAN_MINUTES) -> Column:
     """Span less the day's break (60 without a schedule) when the span exceeds ``long_span``."""
     span = span_minutes()
     brk = F.coalesce(F.col("break_minutes"), F.lit(DEFAULT_BREAK_MINUTES))
     return F.when(span > long_span, span - brk).otherwise(span).cast("int")
 
 
-def overtime() -> Column:
+def overtime(long_span: int | Column = LONG_SPAN_MINUTES) -> Column:
     """Minutes after the later of shift end and first in on workdays; all worked minutes on rest days."""
     after_end = F.greatest(
         floor_minutes(F.greatest(F.col("shift_end"), F.col("first_in")), F.col("last_out")),
         F.lit(0))
-    value = F.when(F.col("is_workday"), after_end).otherwise(worked())
+    value = F.when(F.col("is_workday"), after_end).otherwise(worked(long_span))
     return F.when(_scheduled(), value).cast("int")
 
 
@@ -162,14 +171,15 @@ def night_minutes() -> Column:
     return F.when(F.col("punch_count") >= 2, F.floor(secs / F.lit(60))).cast("int")
 
 
-def shift_measures(shifts: DataFrame, grace: int = DEFAULT_GRACE_MINUTES) -> DataFrame:
+def shift_measures(shifts: DataFrame, grace: int | Column = DEFAULT_GRACE_MINUTES,
+                   long_span: int | Column = LONG_SPAN_MINUTES) -> DataFrame:
     """All per-shift minute measures beside the shift row (nulls where a measure does not apply)."""
     return shifts.withColumns({
         "tardiness_minutes": tardiness(grace),
         "undertime_minutes": undertime(grace),
         "span_minutes": span_minutes().cast("int"),
-        "worked_minutes": worked(),
-        "overtime_minutes": overtime(),
+        "worked_minutes": worked(long_span),
+        "overtime_minutes": overtime(long_span),
         "night_minutes": night_minutes(),
     })
 
@@ -180,8 +190,8 @@ FACT_COLUMNS = [
 ]
 
 
-def attendance_facts(measures: DataFrame) -> DataFrame:
-    """The daily fact table: one row per shift, absent measures as 0.
+def attendance_facts(measures: DataFrame, *more: str) -> DataFrame:
+    """The daily fact table: one row per shift, absent measures as 0, with columns ``more``.
 
     Beyond :data:`FACT_COLUMNS` it keeps ``worked_minutes`` and ``is_workday``
     for the pay jobs; the saved table selects the declared columns.
@@ -191,4 +201,4 @@ def attendance_facts(measures: DataFrame) -> DataFrame:
         "overtime_minutes": "overtime_minutes", "night_diff_minutes": "night_minutes"}.items()}
     return measures.select(
         "employee_id", F.col("shift_date").alias("attendance_date"), "first_in", "last_out",
-        *[v.alias(k) for k, v in zero.items()], "worked_minutes", "is_workday")
+        *[v.alias(k) for k, v in zero.items()], "worked_minutes", "is_workday", *more)

@@ -1,10 +1,7 @@
-"""Pay jobs: salaries, pay lines, contributions, tax, loans and the payroll run.
+"""Pay jobs short of the payroll run: salaries, single pay lines, contributions and loans.
 
-Each job takes a session and the folder holding the landed tables. The
-payroll run needs the attendance facts in several branches (pay lines,
-absences); :func:`PayPlan.facts` materializes them once with a reliable
-checkpoint to the session's shared checkpoint folder, which also cuts the
-long DTR lineage so a lost executor recomputes from the checkpoint only.
+Each job takes a session and the folder holding the landed tables, and is one lazy plan
+over the tables that it needs.
 """
 
 from __future__ import annotations
@@ -17,61 +14,31 @@ from pyspark.sql import functions as F
 from timepay.operators import contributions as contrib
 from timepay.operators import loans as loan_ops
 from timepay.operators import pay
-from timepay.operators import payroll as run_ops
-from timepay.operators.absences import absences, separation_dates
 from timepay.operators.periods import with_period
 from timepay.operators.remittance import MEMBER_COLUMNS, remittance
-from timepay.operators.shifts import FACT_COLUMNS
 from timepay.plans import attendance as att
-from timepay.plans.dtr import batch_import
 from timepay.plans.people import masterfile
-from timepay.session import checkpoint_dir, scratch_folder
-from timepay.sinks.tables import replace_partitions, upsert, with_month
+from timepay.session import saved, scratch_folder
+from timepay.sinks.tables import replace_partitions, upsert
 from timepay.sources.tables import read_table
 
 KEYS = ["employee_id", "payroll_period_id"]
 YEAR = 2026
-SICK_LEAVE_CAP_DAYS = 10
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and continue from the saved copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 class PayPlan:
-    """The tables and shared intermediate results of one pay computation."""
-
-    def __init__(self, spark: SparkSession, base_dir: str, reuse_facts: bool = False,
-                 last_days: DataFrame | None = None):
-        """``reuse_facts`` checkpoints the calendar, facts and pre-tax run, for jobs
-        that read them from several branches. ``last_days`` (employee_id, separated_on)
-        limits the plan to these employees and to their days of employment."""
-        self.last_days = last_days
+    """The tables of one folder and the pay lines computed from them."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
-        self.reuse_facts = reuse_facts
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def employed(self, days: DataFrame, date_col: str) -> DataFrame:
-        """``days`` up to each employee's last day; all of them in a plan without last days."""
-        if self.last_days is None:
-            return days
-        return (days.join(self.last_days, "employee_id")
-                .where(F.col(date_col) <= F.col("separated_on")).drop("separated_on"))
-
-    @cached_property
+    @property
     def calendar(self) -> DataFrame:
-        calendar = self.employed(att.calendar(self.spark, self.base_dir), "calendar_date")
-        return materialize(calendar) if self.reuse_facts else calendar
-
-    @cached_property
-    def facts(self) -> DataFrame:
-        facts = self.employed(att.facts(self.spark, self.base_dir), "attendance_date")
-        return materialize(facts) if self.reuse_facts else facts
+        return att.calendar(self.spark, self.base_dir)
 
     @cached_property
     def masterfile(self) -> DataFrame:
@@ -94,33 +61,16 @@ class PayPlan:
     def basic_pay(self) -> DataFrame:
         days = with_period(self.calendar.select("employee_id", "calendar_date"),
                            "calendar_date", self.periods)
-        full = pay.basic_pay(self.salary_on(days, "calendar_date"))
-        if self.last_days is None:
-            return full
-        period = self.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"), "date_from", "date_to")
-        worked = F.date_diff(F.least("date_to", "separated_on"), "date_from") + 1
-        share = full.join(period, "payroll_period_id").join(self.last_days, "employee_id")
-        return share.select(*KEYS, pay.cents(F.col("basic_pay") * worked / (
-            F.date_diff("date_to", "date_from") + 1)).alias("basic_pay"))
+        return pay.basic_pay(self.salary_on(days, "calendar_date"))
 
     # --- attendance pay lines ---------------------------------------------
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        facts = with_period(self.facts, "attendance_date", self.periods)
+        facts = with_period(att.facts(self.spark, self.base_dir), "attendance_date", self.periods)
         return pay.fact_pay_lines(self.salary_on(facts, "attendance_date"),
                                   self.table("holidays"))
 
-    def absence_deductions(self) -> DataFrame:
-        days = absences(self.calendar, self.facts.select(
-            "employee_id", F.col("attendance_date").alias("shift_date")),
-            self.table("employees"), self.table("employee_changes"),
-            self.table("leave_ledger"), self.table("holidays"))
-        dated = with_period(days, "absence_date", self.periods)
-        priced = self.salary_on(dated, "absence_date")
-        return priced.groupBy(*KEYS).agg(
-            pay.cents(F.sum(pay.daily_rate(F.col("monthly_salary")))).alias("absence_deduction"))
-
     # --- leave ------------------------------------------------------------
 
     @cached_property
@@ -130,25 +80,12 @@ class PayPlan:
             "unpaid_deduction",
             pay.cents(F.col("unpaid_days") * pay.daily_rate(F.col("monthly_salary"))))
 
-    def leave_deductions(self) -> DataFrame:
-        dated = with_period(self.leave, "leave_date", self.periods)
-        return dated.groupBy(*KEYS).agg(
-            F.sum("unpaid_deduction").cast(pay.MONEY).alias("unpaid_leave_deduction"))
-
-    def sick_leave_conversion(self, year: int = YEAR, cap: int = SICK_LEAVE_CAP_DAYS) -> DataFrame:
-        credits = pay.sick_leave_credits(self.table("leave_ledger"), year)
-        used = (self.leave.where((F.col("leave_type") == "SL") & (F.col("year") == year))
-                .groupBy("employee_id").agg(F.sum("paid_days").alias("used")))
-        unused = F.least(F.greatest(F.col("credit") - F.coalesce(F.col("used"), F.lit(0)),
-                                    F.lit(0)), F.lit(cap)).cast(pay.DAYS)
-        rows = (credits.join(used, "employee_id", "left")
-                .select("employee_id", unused.alias("unused_days"),
-                        F.lit(f"{year}-12-31").cast("date").alias("_year_end")))
-        priced = self.salary_on(rows, "_year_end")
-        return priced.select("employee_id", "unused_days", pay.cents(
-            F.col("unused_days") * pay.daily_rate(F.col("monthly_salary"))).alias("conversion"))
-
-    # --- contributions and tax -------------------------------------------
+    def sick_leave_conversion(self, year: int = YEAR) -> DataFrame:
+        unused = pay.unused_sick_leave(self.table("leave_ledger"), pay.leave_usage(self.table("leave_ledger")), year)
+        return pay.leave_conversion(self.salary_on(
+            unused.withColumn("year_end", F.lit(f"{year}-12-31").cast("date")), "year_end"))
+
+    # --- contributions and loans -----------------------------------------
 
     @cached_property
     def period_salary(self) -> DataFrame:
@@ -172,62 +109,7 @@ class PayPlan:
         return pay.period_extras(self.table("pay_entries"))
 
     def loan_ledger(self) -> DataFrame:
-        ledger = loan_ops.loan_ledger(self.table("loans"), self.periods)
-        if self.last_days is None:
-            return ledger
-        starts = self.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"), "date_from")
-        return self.employed(ledger.join(starts, "payroll_period_id"), "date_from").drop("date_from")
-
-    def loan_deductions(self) -> DataFrame:
-        return self.loan_ledger().groupBy(*KEYS).agg(
-            F.sum("deduction").cast(pay.MONEY).alias("loan_deduction"))
-
-    @cached_property
-    def pre_tax(self) -> DataFrame:
-        """Basic-pay rows with every earning and every deduction except tax attached."""
-        lines = self.fact_lines.select(
-            *KEYS, "tardiness_deduction", "undertime_deduction", "overtime_pay",
-            "night_diff_pay", "holiday_pay")
-        parts = [lines, self.extras(), self.absence_deductions(), self.leave_deductions(),
-                 self.contribution("SSS").drop("band_found"),
-                 self.contribution("PHILHEALTH").drop("band_found"),
-                 self.contribution("PAGIBIG").drop("band_found"), self.loan_deductions()]
-        pre_tax = run_ops.gross(run_ops.attach(self.basic_pay(), parts))
-        return materialize(pre_tax) if self.reuse_facts else pre_tax
-
-    @cached_property
-    def withholding(self) -> DataFrame:
-        status = self.masterfile.select(F.col("id").alias("employee_id"),
-                                        F.upper(F.trim("tax_status")).alias("tax_status"))
-        years = self.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"),
-                                    F.year("date_to").alias("tax_year"))
-        rows = (self.pre_tax.withColumn("taxable", run_ops.taxable_pay())
-                .select(*KEYS, "taxable").join(status, "employee_id", "left")
-                .join(years, "payroll_period_id", "left"))
-        return contrib.band_tax(rows, F.col("taxable"), F.col("tax_status"), F.col("tax_year"),
-                                self.table("rate_bands"), "PERIOD").select(
-            *KEYS, "taxable", "tax", "band_found")
-
-    @cached_property
-    def run(self) -> DataFrame:
-        """Full payroll run with every component column kept."""
-        with_tax = run_ops.attach(self.pre_tax, [self.withholding.select(*KEYS, "tax")])
-        return run_ops.finish_run(with_tax)
-
-    def annualized_tax(self, year: int = YEAR) -> DataFrame:
-        in_year = self.periods.where(F.year("date_to") == year).select(
-            F.col("id").cast("bigint").alias("payroll_period_id"))
-        totals = (self.withholding.join(in_year, "payroll_period_id").groupBy("employee_id")
-                  .agg(F.sum("taxable").cast(pay.MONEY).alias("annual_taxable"),
-                       F.coalesce(F.sum("tax"), F.lit(0)).cast(pay.MONEY).alias("withheld")))
-        status = self.masterfile.select(F.col("id").alias("employee_id"),
-                                        F.upper(F.trim("tax_status")).alias("tax_status"))
-        rows = totals.join(status, "employee_id", "left")
-        taxed = contrib.band_tax(rows, F.col("annual_taxable"), F.col("tax_status"),
-                                 F.lit(year), self.table("rate_bands"), "ANNUAL")
-        return taxed.select(
-            "employee_id", "annual_taxable", F.col("tax").alias("annual_tax"), "withheld",
-            (F.col("tax") - F.col("withheld")).cast(pay.MONEY).alias("balance"))
+        return loan_ops.loan_ledger(self.table("loans"), self.periods)
 
 
 def effective_salary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,20 +179,16 @@ def pagibig_contribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def government_remittance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """What goes to each agency every month, by employee and member number."""
     plan = PayPlan(spark, base_dir)
-    plan.period_salary = materialize(plan.period_salary)  # read once for each agency
+    plan.period_salary = saved(plan.period_salary, "period-salary")  # read once for each agency
     amounts = {agency: plan.contribution(agency).withColumnRenamed(agency.lower(), "amount")
                for agency in MEMBER_COLUMNS}
     return remittance(amounts, plan.periods, plan.table("employees"))
 
 
-def withholding_tax_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PayPlan(spark, base_dir, reuse_facts=True).withholding
-
-
 def loan_ledger_job(spark: SparkSession, base_dir: str,
                     ledger_path: str | None = None) -> DataFrame:
     """Loan deductions, recorded by period at ``ledger_path`` or in a new scratch folder."""
-    ledger = PayPlan(spark, base_dir).loan_ledger().select(*loan_ops.LEDGER_COLUMNS)
+    ledger = saved(PayPlan(spark, base_dir).loan_ledger().select(*loan_ops.LEDGER_COLUMNS), "ledger")
     replace_partitions(ledger, ledger_path or scratch_folder(spark, "loan-ledger"), ["payroll_period_id"])
     return ledger
 
@@ -322,114 +200,6 @@ def loan_status_update_job(spark: SparkSession, base_dir: str,
     Without a path, or where no table is there yet, the loans table itself is the start.
     """
     plan = PayPlan(spark, base_dir)
-    state = loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger())
+    state = saved(loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger()), "loan-state")
     upsert(state, loans_path or scratch_folder(spark, "loans"), ["id"], initial=plan.table("loans"))
     return state
-
-
-def payroll_run_job(spark: SparkSession, base_dir: str,
-                    runs_path: str | None = None) -> DataFrame:
-    """Gross, deductions and net per employee and period, saved by period.
-
-    They go to ``runs_path`` or a new scratch folder; only the periods computed are returned.
-    """
-    run = materialize(PayPlan(spark, base_dir, reuse_facts=True).run.select(*run_ops.RUN_COLUMNS))
-    replace_partitions(run, runs_path or scratch_folder(spark, "payroll-runs"), ["payroll_period_id"])
-    return run
-
-
-def payroll_register_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    plan = PayPlan(spark, base_dir, reuse_facts=True)
-    return run_ops.payroll_register(plan.run, plan.masterfile)
-
-
-def payslips_job(spark: SparkSession, base_dir: str,
-                 output_path: str | None = None) -> DataFrame:
-    """Payslips, exported as one JSON document each by period to ``output_path`` or a scratch folder."""
-    plan = PayPlan(spark, base_dir, reuse_facts=True)
-    slips = materialize(run_ops.payslips(plan.run, plan.table("employees"), plan.periods))
-    slips.write.mode("overwrite").partitionBy("payroll_period_id").json(
-        output_path or scratch_folder(spark, "payslips"))
-    return slips
-
-
-def thirteenth_month_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
-    plan = PayPlan(spark, base_dir, reuse_facts=True)
-    return run_ops.thirteenth_month(plan.run, plan.periods, year)
-
-
-def annualized_tax_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
-    return PayPlan(spark, base_dir, reuse_facts=True).annualized_tax(year)
-
-
-def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
-    """Final pay of employees separated in ``year``; nothing after the separation date counts.
-
-    remaining_salary is the net pay of the period holding the separation date, its
-    basic pay cut to the days employed; loan balances still open after the
-    deductions withheld until then are taken; unused sick leave is converted; the
-    13th month is the year's net basic pay up to separation over twelve; the tax
-    balance on pay up to separation is settled (negative: a refund). final_pay =
-    remaining_salary + leave_conversion + thirteenth_month - open_loans - tax_balance.
-    """
-    changes, employees = (read_table(spark, base_dir, n) for n in ("employee_changes", "employees"))
-    separated = materialize(separation_dates(changes).where(F.year("separated_on") == year).join(
-        employees.select(F.col("id").cast("bigint").alias("employee_id")), "employee_id", "left_semi"))
-    plan = PayPlan(spark, base_dir, reuse_facts=True, last_days=separated)
-    periods = plan.periods.select(F.col("id").cast("bigint").alias("payroll_period_id"),
-                                  "date_from", "date_to")
-    run = plan.run.join(periods, "payroll_period_id").join(separated, "employee_id")
-    last = (run.where(F.col("separated_on").between(F.col("date_from"), F.col("date_to")))
-            .groupBy("employee_id").agg(F.sum("net_pay").alias("remaining_salary")))
-    net_basic = run.where(F.year("date_to") == year).groupBy("employee_id").agg(F.sum(
-        F.col("basic_pay") - F.col("absence_deduction") - F.col("unpaid_leave_deduction"))
-        .alias("net_basic"))
-    loans = loan_ops.loan_status_update(plan.table("loans"), plan.loan_ledger())
-    open_loans = (loans.where(F.upper(F.trim("status")) == "ACTIVE").groupBy("employee_id")
-                  .agg(F.sum("balance").alias("open_loans")))
-    leave = plan.sick_leave_conversion(year).select("employee_id", "conversion")
-    tax = plan.annualized_tax(year).select("employee_id", F.col("balance").alias("tax_balance"))
-    money = ["remaining_salary", "net_basic", "open_loans", "conversion", "tax_balance"]
-    rows = separated
-    for part in (last, net_basic, open_loans, leave, tax):
-        rows = rows.join(part, "employee_id", "left")
-    rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(pay.MONEY) for c in money})
-    thirteenth = pay.cents(F.col("net_basic") / 12)
-    total = (F.col("remaining_salary") + F.col("conversion") + thirteenth
-             - F.col("open_loans") - F.col("tax_balance"))
-    return rows.select(
-        "employee_id", F.col("separated_on").alias("separation_date"), "remaining_salary",
-        F.col("conversion").alias("leave_conversion"), thirteenth.alias("thirteenth_month"),
-        "open_loans", "tax_balance", total.cast(pay.MONEY).alias("final_pay"))
-
-
-def payroll_period_close_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Close the books of the landed periods, step by step, and return each period's totals.
-
-    Imports the landed DTR files, then saves the attendance facts, the payroll runs, the
-    loan deductions and the loans after them, each in its own folder of ``output_dir`` or
-    of a new scratch folder. Each step replaces the months or periods that it computed, and
-    loans always start from the landed table, so a close that broke off can be run again.
-    ``employees``, ``gross_pay``, ``total_deductions``, ``loan_deductions`` and ``net_pay``
-    are sums over the saved runs; ``negative_nets`` counts employees who would owe money.
-    """
-    base = (output_dir or scratch_folder(spark, "period-close")).rstrip("/")
-    batch_import(spark, base_dir, f"{base}/dtr")
-    plan = PayPlan(spark, base_dir, reuse_facts=True)
-    replace_partitions(with_month(plan.facts.select(*FACT_COLUMNS), "attendance_date"),
-                       f"{base}/attendance_facts", ["month"])
-    run = materialize(plan.run.select(*run_ops.RUN_COLUMNS))
-    replace_partitions(run, f"{base}/payroll_runs", ["payroll_period_id"])
-    ledger = materialize(plan.loan_ledger())
-    replace_partitions(ledger.select(*loan_ops.LEDGER_COLUMNS), f"{base}/loan_ledger", ["payroll_period_id"])
-    upsert(loan_ops.loan_status_update(plan.table("loans"), ledger), f"{base}/loans", ["id"],
-           initial=plan.table("loans"))
-    loans = ledger.groupBy("payroll_period_id").agg(F.sum("deduction").alias("loan_deductions"))
-    totals = run.groupBy("payroll_period_id").agg(
-        F.count("*").alias("employees"),
-        *[F.sum(c).alias(c) for c in ("gross_pay", "total_deductions", "net_pay")],
-        F.count_if("negative_net").alias("negative_nets"))
-    return totals.join(loans, "payroll_period_id", "left").select(
-        "payroll_period_id", "employees", "gross_pay", "total_deductions",
-        F.coalesce("loan_deductions", F.lit(0)).cast("decimal(22,2)").alias("loan_deductions"),
-        "net_pay", "negative_nets")
