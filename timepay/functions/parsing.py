@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four ASCII information separators.
-_WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
-_STRIP_RE = rf"^{_WS}+|{_WS}+$"
+_WHITE_SPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+    0x202F, 0x205F, 0x3000]))
 
 # Cell texts that stand for an empty punch, compared case-insensitively.
 MISSING_MARKERS = ["", "nan", "nat", "none", "null", "-"]
@@ -36,7 +37,7 @@ SECONDS_PER_DAY = 86400
 
 def strip_text(col: Column) -> Column:
     """Remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(col, _STRIP_RE, "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def normalize_header(col: Column) -> Column:
@@ -52,10 +53,7 @@ def _int(col: Column) -> Column:
 def parse_date_text(col: Column) -> Column:
     """Parse an exported DATE cell to a date, or null when it is not a real date."""
     t = strip_text(col)
-    parts = F.split(F.regexp_replace(t, _DATE_TEXT, _DATE_CANONICAL), "-")
-    ymd = [_int(F.get(parts, i)) for i in range(3)]
-    day = F.try_make_timestamp_ntz(*ymd, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    return F.when(t.rlike(_DATE_TEXT), day)
+    return F.when(t.rlike(_DATE_TEXT), F.regexp_replace(t, _DATE_TEXT, _DATE_CANONICAL).try_cast("date"))
 
 
 def with_punch_seconds(df: DataFrame, text_col: str, out_col: str) -> DataFrame:

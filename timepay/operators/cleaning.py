@@ -27,11 +27,12 @@ def typed_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     ``department`` (stripped) and the punch timestamps ``time_in`` and
     ``time_out`` placed on the row's date.
     """
-    day = parse_date_text(F.col("date_text"))
-    typed = sheet_rows.withColumns({
-        "employee_code": strip_text(F.col("code_text")),
+    # Unpacking an array keeps the optimizer from moving a later filter on these two columns,
+    # and a second copy of the parsing with it, into the join below.
+    parsed = F.struct(strip_text(F.col("code_text")).alias("employee_code"),
+                      parse_date_text(F.col("date_text")).alias("attendance_date"))
+    typed = sheet_rows.select("*", F.inline(F.array(parsed))).withColumns({
         "employee_name": strip_text(F.col("name_text")),
-        "attendance_date": day,
         "week_day": strip_text(F.col("week_day_text")),
         "remarks": strip_text(F.col("remarks_text")),
         "department": strip_text(F.col("department_text")),

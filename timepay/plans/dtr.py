@@ -19,12 +19,13 @@ from timepay.sinks.exports import (PUNCH_HEADERS, RAW_HEADERS, SUMMARY_HEADERS,
 from timepay.sinks.tables import replace_partitions
 from timepay.session import checkpoint_dir, scratch_folder
 from timepay.sources.dtr import validate_files
-from timepay.sources.tables import read_table
+from timepay.sources.tables import read_table, spread
 
 
 def landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ``dtr_files`` and ``dtr_rows`` tables under ``base_dir``."""
-    return read_table(spark, base_dir, "dtr_files"), read_table(spark, base_dir, "dtr_rows")
+    return (read_table(spark, base_dir, "dtr_files"),
+            spread(read_table(spark, base_dir, "dtr_rows"), "file_id", "source_row"))
 
 
 def raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
