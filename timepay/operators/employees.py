@@ -122,6 +122,48 @@ def unknown_dtr_codes(raw: DataFrame, employees: DataFrame) -> DataFrame:
     return volume.join(employees.select("employee_code"), "employee_code", "left_anti")
 
 
+# Spaces, and a middle initial at the end of a name with or without its period.
+_SPACES = r"[\p{IsWhite_Space}]+"
+_INITIAL = r" \p{L}\p{M}*\.?$"
+# Compares text as people read it: case and the way an accent is stored don't matter, a missing accent does.
+NAME_COLLATION = "UNICODE_CI"
+
+
+def _name_key(name: Column) -> Column:
+    return F.collate(F.trim(F.regexp_replace(name, _SPACES, " ")), NAME_COLLATION)
+
+
+def _number_key(code: Column, pattern: str) -> Column:
+    """The digits of a numeric code without leading zeros, null for other codes."""
+    return F.when(code.rlike(pattern), F.regexp_replace(F.regexp_replace(code, r"\..*$", ""), "^0+(?=.)", ""))
+
+
+def unknown_code_matches(raw: DataFrame, employees: DataFrame) -> DataFrame:
+    """The employees that each unknown code of the log may belong to, by number and by name.
+
+    ``same_number``: both codes are numbers and equal, as "1830.0" and "00001830" are.
+    ``name_rows`` counts the code's rows named "last name, first name" like the employee,
+    with or without a middle initial. Names and numbers meet in equi-joins on what is left
+    of them, counted first, so no two rows are compared one by one.
+    """
+    named = raw.groupBy("employee_code", "employee_name").agg(F.count("*").alias("rows")).join(
+        employees.select("employee_code"), "employee_code", "left_anti")
+    volume = named.groupBy(F.col("employee_code").alias("dtr_code")).agg(F.sum("rows").alias("row_count"))
+    people = employees.select(
+        F.col("id").cast("bigint").alias("employee_id"), _number_key(F.col("employee_code"), "^[0-9]+$").alias("number"),
+        _name_key(F.concat("last_name", F.lit(", "), "first_name")).alias("name"))
+    numbers = volume.withColumn("number", _number_key(F.col("dtr_code"), r"^[0-9]+(\.0+)?$")).join(
+        people, "number").select("dtr_code", "employee_id", F.lit(True).alias("same_number"), F.lit(0).alias("rows"))
+    plain = F.trim(F.regexp_replace("employee_name", _SPACES, " "))
+    spellings = F.array_distinct(F.array(plain, F.regexp_replace(plain, _INITIAL, "")))
+    names = named.select(F.col("employee_code").alias("dtr_code"), "rows", F.explode(spellings).alias("name")).withColumn(
+        "name", F.collate("name", NAME_COLLATION)).join(people, "name").select(
+        "dtr_code", "employee_id", F.lit(False).alias("same_number"), "rows")
+    found = numbers.union(names).groupBy("dtr_code", "employee_id").agg(
+        F.max("same_number").alias("same_number"), F.sum("rows").alias("name_rows"))
+    return found.join(volume, "dtr_code").select("dtr_code", "employee_id", "same_number", "name_rows", "row_count")
+
+
 # Length limits of the employee master's text columns, in characters.
 LENGTH_LIMITS = {
     "employee_code": 50, "sss_no": 50, "philhealth_no": 50, "pagibig_no": 50,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepay.operators import employees as emp
 from timepay.plans.dtr import raw_logs
-from timepay.session import scratch_folder
+from timepay.session import saved, scratch_folder
 from timepay.sinks.tables import upsert
 from timepay.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def employee_masterfile_job(spark: SparkSession, base_dir: str,
 
     Without a path, or where no table is there yet, the employee master itself is the start.
     """
-    state = masterfile(spark, base_dir).select(*emp.MASTERFILE_COLUMNS)
+    state = saved(masterfile(spark, base_dir).select(*emp.MASTERFILE_COLUMNS), "masterfile")
     upsert(state, master_path or scratch_folder(spark, "employee-master"), ["id"],
            initial=read_table(spark, base_dir, "employees"))
     return state
@@ -42,6 +42,10 @@ def unknown_dtr_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                  read_table(spark, base_dir, "employees"))
 
 
+def unknown_code_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return emp.unknown_code_matches(raw_logs(spark, base_dir), read_table(spark, base_dir, "employees"))
+
+
 def constraint_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = {n: read_table(spark, base_dir, n) for n in (
         "employees", "employee_schedules", "schedules", "loans", "pay_entries",
