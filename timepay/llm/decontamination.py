@@ -209,6 +209,33 @@ def align(codes: np.ndarray, item: np.ndarray, first: np.ndarray, width: int, ed
             if s // unit <= edits]
 
 
+@dataclass
+class Joined:
+    """Several texts in one row of codes, a break after each."""
+
+    codes: np.ndarray
+    begins: np.ndarray  # of each text, and the end of the last break
+
+    @classmethod
+    def of(cls, folded: list) -> Joined:
+        gap = np.full(Q, BREAK)
+        return cls(np.concatenate([part for f in folded for part in (f, gap)]) if folded else gap[:0],
+                   np.cumsum([0] + [len(f) + Q for f in folded]))
+
+    def align(self, item: np.ndarray, first: np.ndarray, width: int, edits: int) -> list:
+        """As :func:`align`, but each match lies within one text: a band over several is searched in each."""
+        low = np.searchsorted(self.begins, np.maximum(first - edits, 0), "right") - 1
+        last = np.minimum(first + width + edits + len(item), len(self.codes) - Q - 1)
+        high = np.searchsorted(self.begins, np.maximum(last, 0), "right") - 1
+        found = []
+        for text in np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high)])):
+            begin, end = int(self.begins[text]), int(self.begins[text + 1]) - Q
+            near = first[(low <= text) & (text <= high)] - begin
+            found += [(a + begin, b + begin, cost) for a, b, cost in align(
+                self.codes[begin:end], item, near, width, edits)]
+        return found
+
+
 def best(matches: list) -> list:
     """Of overlapping matches the one with the fewest edits."""
     taken: list = []
@@ -218,9 +245,9 @@ def best(matches: list) -> list:
     return taken
 
 
-def join_passages(codes: np.ndarray, item: np.ndarray, hits: list) -> list:
+def join_passages(texts: Joined, item: np.ndarray, hits: list) -> list:
     """Joins ``(start, end, edits, offset in the item)`` that overlap in text and item alike."""
-    joined: list = []
+    codes, joined = texts.codes, []
     for start, end, cost, offset in sorted(hits):
         for group in joined:
             if start < group["end"] and abs(start - offset - group["diagonals"][-1]) <= 2 * PASSAGE_EDITS:
@@ -237,7 +264,7 @@ def join_passages(codes: np.ndarray, item: np.ndarray, hits: list) -> list:
         start, end, first, last, cost = (g[k] for k in ("start", "end", "first", "last", "edits"))
         if cost and len(g["diagonals"]) > 1:  # edits in several passages count once
             low = min(g["diagonals"]) + first
-            whole = align(codes, item[first:last], np.array([low]), max(g["diagonals"]) + first - low + 1, cost)
+            whole = texts.align(item[first:last], np.array([low]), max(g["diagonals"]) + first - low + 1, cost)
             start, end, cost = whole[0] if whole else (start, end, cost)
         while first > 0 and start > 0 and codes[start - 1] == item[first - 1]:
             start, first = start - 1, first - 1
@@ -250,25 +277,24 @@ def join_passages(codes: np.ndarray, item: np.ndarray, hits: list) -> list:
 def search(texts: list[str], items: Items) -> list[list[tuple[int, int, int, int]]]:
     """``(item, start, end, edits)`` of the copies in each text, the best of overlapping ones."""
     folded = [fold(text) for text in texts]
-    gap = np.full(Q, BREAK)
-    begins = np.cumsum([0] + [len(f) + Q for f in folded])
-    codes = np.concatenate([part for f in folded for part in (f, gap)]) if folded else gap[:0]
+    joined = Joined.of(folded)
+    codes, begins = joined.codes, joined.begins
     edits = items.budgets()[0]
     copies: dict[int, list] = {}
     quotes: dict[int, list] = {}
     for i, offset, first, width in candidates(codes, items):
         if offset is None:
-            copies[i] = best(align(codes, items.codes[i], first, width, int(edits[i])))
+            copies[i] = best(joined.align(items.codes[i], first, width, int(edits[i])))
             continue
         for a, b, _ in copies.get(i, []):  # nothing is left to find inside a whole copy
             first = first[(first + width < a) | (first + PASSAGE > b + width)]
         if len(first):
             passage = items.codes[i][offset:offset + PASSAGE]
             quotes.setdefault(i, []).extend(
-                (*m, offset) for m in best(align(codes, passage, first, width, PASSAGE_EDITS)))
+                (*m, offset) for m in best(joined.align(passage, first, width, PASSAGE_EDITS)))
     for i, hits in quotes.items():
         whole = copies.setdefault(i, [])
-        whole += [q for q in best(join_passages(codes, items.codes[i], hits))
+        whole += [q for q in best(join_passages(joined, items.codes[i], hits))
                   if all(q[1] <= a or q[0] >= b for a, b, _ in whole)]
     found: list[list] = [[] for _ in texts]
     for i, matches in [*((items.numbers[i], m) for i, m in copies.items()), *short_copies(codes, items)]:

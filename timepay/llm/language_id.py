@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from timepay.llm.chain import forward_backward, seen_moves, windows
-from timepay.llm.texts import map_texts
+from timepay.llm.texts import map_texts, sampled_texts
 from timepay.sources.tables import read_table
 
-WORDS = re.compile(r"[^\W\d_]+")
+# Word characters that are numbers but no letters, such as fractions and Roman numeral signs.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 
 # Rows for each language that the model is fitted on, and the longest text among them.
 SAMPLE_ROWS, SAMPLE_CHARS = 400, 20_000
 LEXICON_COUNT, FEATURE_COUNT = 5, 3
 SEQUENCE, EPOCHS, BATCH, RATE = 48, 6, 128, 0.05
+# Pieces of half a sequence that are learned from: of one text, and of one language.
+TEXT_PIECES, LANGUAGE_PIECES = 16, 1_500
 
 # A text goes through the chain in segments, each with some words of its neighbours as context.
 SEGMENT, CONTEXT = 256, 16
@@ -59,15 +63,20 @@ class Chain:
         return np.add.reduceat(self.weights[rows], np.cumsum(sizes) - sizes)
 
 
-def fit(texts: list[str], langs: list[str], seed: int = 7) -> Chain:
-    """Fit on texts of known language, joined in pieces so that sequences switch languages."""
+def fit(texts: list[str], langs: list[str], seed: int = 7, text_pieces: int = TEXT_PIECES,
+        language_pieces: int = LANGUAGE_PIECES) -> Chain:
+    """Fit on texts of known language, joined in pieces so that sequences switch languages.
+
+    At most ``text_pieces`` come from a text, from all over it, and ``language_pieces`` from a language.
+    """
     rng, languages = np.random.default_rng(seed), sorted(set(langs))
     words = [[w.lower() for w in WORDS.findall(text)] for text in texts]
     pieces = [(languages.index(lang), text[a:a + SEQUENCE // 2]) for lang, text in zip(langs, words, strict=True)
-              for a in range(0, min(len(text), 8 * SEQUENCE), SEQUENCE // 2)]
+              for starts in [range(0, len(text), SEQUENCE // 2)]
+              for a in sorted(rng.choice(starts, min(len(starts), text_pieces), replace=False).tolist() if text else [])]
     # As many pieces of each language, so that the common one isn't the answer to everything.
     by_language = [[p for k, p in pieces if k == i] for i in range(len(languages))]
-    most = min(1_500, max(map(len, by_language), default=0))
+    most = min(language_pieces, max(map(len, by_language), default=0))
     pieces = [(i, own[j]) for i, own in enumerate(by_language) if own
               for j in rng.choice(len(own), most, replace=len(own) < most)]
     counts: dict[str, int] = {}
@@ -138,16 +147,13 @@ def _label(chain: Chain, texts: list[str], memo: dict[str, int], table: list) ->
 
 
 def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Chain:
-    """Fit on at most ``rows`` documents of each ``lang``, chosen by a hash of their text.
+    """Fit on at most ``rows`` different texts of each ``lang``, chosen by a hash.
 
     Rows without text or language, and texts of over ``chars`` characters, are not learned from.
     """
     known = docs.select("text", "lang").where(
         F.col("lang").isNotNull() & (F.char_length("text") <= chars))
-    langs = sorted(r[0] for r in known.select("lang").distinct().collect())
-    picked = [known.where(F.col("lang") == lang).orderBy(F.xxhash64("text"), "text").limit(rows)
-              for lang in langs]
-    sample = [row for part in picked for row in part.collect()]
+    sample = sampled_texts(known, "text", rows, "lang")
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

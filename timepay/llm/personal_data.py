@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from timepay.llm.chain import forward_backward, seen_moves, windows
-from timepay.llm.texts import map_texts
+from timepay.llm.texts import map_texts, sampled_texts
 from timepay.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -318,9 +318,8 @@ def model_spans(text: str, labels: np.ndarray, known: list[Span]) -> list[Span]:
 
 def learn_personal_data(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE_ROWS,
                         chars: int = SAMPLE_CHARS) -> Tagger:
-    """Train on at most ``rows`` texts of at most ``chars`` characters, chosen by a hash."""
-    sample = (docs.select(F.col(text_col).alias("t")).where(F.char_length("t").between(1, chars))
-              .orderBy(F.xxhash64("t"), "t").limit(rows).collect())
+    """Train on at most ``rows`` different texts of at most ``chars`` characters, chosen by a hash."""
+    sample = sampled_texts(docs.select(F.col(text_col).alias("t")).where(F.char_length("t").between(1, chars)), "t", rows)
     return train([row["t"] for row in sample])
 
 

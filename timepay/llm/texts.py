@@ -7,12 +7,11 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from timepay.session import scratch_folder
 
 # Bytes and rows handed to a work function at once. These bound a task's memory
 # only; a longer text goes alone, in one piece.
@@ -22,17 +21,6 @@ SLICE_ROWS = 2_000
 Work = Callable[[list[str | None]], list]
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read back.
-
-    Unlike ``checkpoint()``, which runs the last stage once to count and again to write,
-    this runs it once. Lost executors recompute nothing that was saved.
-    """
-    path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
     """Row ranges of bounded size that together cover texts of the given sizes."""
     start, held = 0, 0
@@ -86,3 +74,17 @@ def id_range(df: DataFrame, id_col: str) -> Column:
         return F.lit(0)
     below = F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda c: c < F.col(id_col))
     return F.greatest(F.size(below), F.lit(0))
+
+
+def sampled_texts(docs: DataFrame, text_col: str, rows: int, *by: str) -> list[Row]:
+    """At most ``rows`` different texts for each value of ``by`` (few and not null), those of least hash.
+
+    The hashes are ranked first, so only the chosen texts come to the driver, whatever the
+    number of tasks and of copies.
+    """
+    marked = docs.select(*by, text_col, F.xxhash64(text_col).alias("__mark"))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy("__mark"))
+    marks = marked.select(*by, "__mark").distinct()
+    chosen = marks.withColumn("__rank", rank).where(F.col("__rank") <= rows).drop("__rank")
+    found = marked.join(F.broadcast(chosen), [*by, "__mark"], "left_semi").dropDuplicates([*by, "__mark"])
+    return found.orderBy(*by, "__mark").drop("__mark").collect()
