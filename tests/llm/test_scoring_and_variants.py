@@ -133,3 +133,11 @@ def test_hard_negatives_of_odd_rows(spark):
     assert [tuple(r) for r in hard_negatives(frame).orderBy("rank").collect()] == [
         (0, 1, 1, 2, 256 * 230, 256 * 204), (0, 1, 2, 3, 256 * 230, 256 * 204)]
     assert hard_negatives(frame.limit(0)).count() == 0
+
+
+def test_one_vector_may_fill_blocks_without_anchors(spark):
+    rows = [(i, i % 2, [1.0, 0.0]) for i in range(1, 3000) if i % 50] + [(0, 1, [1.0, 0.0]), (5000, 0, [0.6, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    got = [tuple(r) for r in hard_negatives(frame).orderBy("anchor_id", "positive_id", "rank").collect()]
+    # Only row 5000 scores under its equals: floor(153.6) x 256, against the first five of the odd ids.
+    assert got == [(0, i, 1, 5000, 65536, 153 * 256) for i in (1, 3, 5, 7, 9)]

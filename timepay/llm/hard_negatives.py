@@ -19,6 +19,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from timepay.session import saved
 
@@ -184,6 +186,8 @@ def best_in_windows(queries: DataFrame, blocks: DataFrame, count: int, same_labe
     pages = in_pages(queries, PAGE_QUERIES, "queries")
     read = chosen_blocks(pages, blocks).join(pages, "page").join(blocks.select("block", "ids", "labels", "x"), "block")
 
+    schema = to_arrow_schema(StructType.fromDDL(SCORED))
+
     def best_of(hits: list[pd.DataFrame]) -> pd.DataFrame:
         query = ["anchor_id", "positive_id"]
         every = pd.concat(hits).sort_values([*query, "score", "vec_id"], ascending=[True, True, False, True])
@@ -216,7 +220,7 @@ def best_in_windows(queries: DataFrame, blocks: DataFrame, count: int, same_labe
                     hits = [best_of(hits)]
                     size = len(hits[0]) // 2  # let as many again come in before the next time
         if hits:
-            yield pa.RecordBatch.from_pandas(best_of(hits), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(best_of(hits), schema, preserve_index=False)
 
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     found = read.select("rows", "ids", "labels", "x").mapInArrow(run, SCORED)
@@ -229,6 +233,7 @@ def anchor_queries(blocks: DataFrame, every: int, count: int) -> DataFrame:
     What the anchor's own block offers sets a floor: scores below its ``count``-th best there
     cannot be among the best anywhere.
     """
+    schema = to_arrow_schema(StructType.fromDDL(QUERY))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +246,7 @@ def anchor_queries(blocks: DataFrame, every: int, count: int) -> DataFrame:
                 floor = np.sort(scores, axis=1)[:, -count] if len(ids) >= count else np.full(len(at), -np.inf)
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({
                     "anchor_id": ids[at], "positive_id": ids[at], "positive_score": 0.0, "label": labels[at],
-                    "x": [row.tobytes() for row in x[at]], "low": floor, "high": np.inf}), preserve_index=False)
+                    "x": [row.tobytes() for row in x[at]], "low": floor, "high": np.inf}), schema, preserve_index=False)
 
     return blocks.select("ids", "labels", "x").mapInArrow(run, QUERY)
 
