@@ -22,6 +22,7 @@ from timepay.operators import pay
 from timepay.operators import payroll as run_ops
 from timepay.operators import shifts as shift_ops
 from timepay.operators.absences import before_separation, required_days, separation_dates
+from timepay.operators.allocation import department_days, share_by_days
 from timepay.operators.employees import clean_upper, with_latest_state
 from timepay.operators.pay import MONEY, cents
 from timepay.operators.periods import with_period
@@ -282,6 +283,14 @@ def retroactive_pay_job(spark: SparkSession, base_dir: str, lag_days: int = PAYM
     return both.withColumn("back_pay", (F.col("due_net") - F.col("known_net")).cast(MONEY))
 
 
+def labor_cost_allocation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every gross pay charged to the departments that the employee belonged to on the period's scheduled days."""
+    plan = PayRun(spark, base_dir)
+    days = with_period(plan.calendar.select("employee_id", F.col("calendar_date").alias("day")), "day", plan.periods)
+    by_department = department_days(days, plan.table("employees"), plan.table("employee_changes"))
+    return share_by_days(plan.run.select(*KEYS, "gross_pay"), by_department, "gross_pay")
+
+
 def final_pay_job(spark: SparkSession, base_dir: str, year: int = YEAR) -> DataFrame:
     """Final pay of employees separated in ``year``; nothing after the separation date counts.
 
