@@ -7,7 +7,7 @@ from decimal import Decimal as Dec
 
 from timepay.operators.remittance import remittance
 from timepay.operators.uploads import duplicate_uploads
-from timepay.plans.pay import payroll_period_close_job, payroll_run_job
+from timepay.plans.payroll import payroll_period_close_job, payroll_run_job
 
 HEADERS = ["EMPLOYEE CODE", "DATE"]
 
