@@ -8,6 +8,7 @@ from decimal import Decimal as Dec
 from timepay.operators.remittance import remittance
 from timepay.operators.uploads import duplicate_uploads
 from timepay.plans.payroll import payroll_period_close_job, payroll_run_job
+from timepay.sinks.tables import stored_table
 
 HEADERS = ["EMPLOYEE CODE", "DATE"]
 
@@ -59,7 +60,7 @@ def test_period_close_saves_every_step(spark, small_dir, tmp_path):
     for row in runs.groupBy("payroll_period_id").sum("net_pay").collect():
         assert totals[row[0]].net_pay == row[1]
     before = {r.id: r.balance for r in spark.read.parquet(f"{small_dir}/loans.parquet").collect()}
-    after = {r.id: r.balance for r in spark.read.parquet(f"{base}/loans").collect()}
+    after = {r.id: r.balance for r in stored_table(spark, f"{base}/loans").collect()}
     assert before.keys() == after.keys()
     assert sum(before.values()) - sum(after.values()) == sum(t.loan_deductions for t in totals.values())
     assert spark.read.parquet(f"{base}/attendance_facts").count() > 0
