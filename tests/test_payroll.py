@@ -35,7 +35,7 @@ def change(number, kind, effective, recorded, salary="22000.00"):
 def folder(spark):
     """Writes the tables of a company with one employee, scheduled on two workdays and a Saturday."""
 
-    def write(changes=(), second_landing=T(2026, 1, 16), salary="22000.00", leave=()):
+    def write(changes=(), second_landing=T(2026, 1, 16), salary="22000.00", leave=(), entries=()):
         tables = {
             "employees": ([(1, "00000001", "Ana", "Cruz", None, None, None, None, None, None, None, Dec(salary),
                             None, T(2025, 1, 1), T(2025, 1, 1))], EMPLOYEES),
@@ -60,7 +60,7 @@ def folder(spark):
                                           "leave_date date, days decimal(5,2), status string"),
             "loans": ([], f"id bigint, employee_id bigint, loan_type string, principal_amount {MONEY}, "
                           f"monthly_amortization {MONEY}, balance {MONEY}, status string"),
-            "pay_entries": ([], f"entry_id bigint, employee_id bigint, payroll_period_id bigint, entry_type string, "
+            "pay_entries": (list(entries), f"entry_id bigint, employee_id bigint, payroll_period_id bigint, entry_type string, "
                                 f"amount {MONEY}, note string"),
             "rate_bands": ([], f"band_id bigint, scheme string, year int, basis string, tax_status string, "
                                f"lower_bound {MONEY}, upper_bound {MONEY}, fixed_amount {MONEY}, rate decimal(7,4), "
@@ -111,3 +111,19 @@ def test_nothing_after_separation_counts_in_final_pay(spark, folder):
     # 6 of 15 days of 11,000 = 4,400, less 300 late; 5 days of sick leave at 12,000; 4,400 / 12.
     assert (row.remaining_salary, row.leave_conversion, row.thirteenth_month, row.final_pay) == (
         Dec("4100.00"), Dec("60000.00"), Dec("366.67"), Dec("64466.67"))
+
+
+def test_doubts_about_a_payroll_are_counted(spark, folder):
+    # The tables hold no tax bands, so that every paid period lacks one.
+    filing = lambda n, day, days="1.00", kind="VL", status="APPROVED": (
+        n, 1, "FILING", kind, day, Dec(days), status)
+    leave = [filing(1, D(2026, 1, 5)), filing(2, D(2026, 1, 5), kind=" vl "), filing(3, D(2026, 1, 5), "0.50"),
+             filing(4, D(2026, 1, 6), status="PENDING"), filing(5, D(2026, 1, 7)), filing(6, D(2026, 2, 5)),
+             filing(7, D(2026, 2, 5))]
+    entry = lambda n, kind, note=None, amount="100.00": (n, 1, 1, kind, Dec(amount), note)
+    entries = [entry(1, "BONUS"), entry(2, "bonus "), entry(3, "BONUS"), entry(4, "BONUS", "x"),
+               entry(5, "BONUS", "X"), entry(6, "ADJUSTMENT", amount="-90000.00")]
+    path = folder([change(1, "SEPARATION", D(2026, 1, 1), T(2026, 1, 2), salary="0.00")], leave=leave, entries=entries)
+    found = {r.issue: r.item_count for r in payroll.payroll_exceptions_job(spark, path).collect()}
+    assert found == {"LEAVE_WORKED": 2, "LEAVE_REPEATED": 1, "ENTRY_REPEATED": 2, "NO_SALARY": 3, "NO_TAX_BAND": 1,
+                     "NEGATIVE_NET": 1, "SEPARATED": 1}

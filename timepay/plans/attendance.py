@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from timepay.operators import absences as absence_ops
 from timepay.operators import shifts as shift_ops
+from timepay.operators.employees import employee_masterfile
 from timepay.operators.periods import with_period
 from timepay.operators.schedule import CALENDAR_COLUMNS, conform_schedules, schedule_calendar
+from timepay.operators.staffing import staffing_coverage
 from timepay.plans.dtr import raw_logs
-from timepay.session import checkpoint_dir, scratch_folder
+from timepay.session import checkpoint_dir, saved, scratch_folder
 from timepay.sinks.tables import replace_partitions, with_month
 from timepay.sources.tables import read_table
 
@@ -108,6 +110,20 @@ def absences_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "holidays"))
 
 
+def staffing_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees expected, present and missing per department and clock hour.
+
+    Those are expected who would be absent if nobody came: not on leave, on holidays,
+    before they are hired or after they left.
+    """
+    employees, changes = read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "employee_changes")
+    days = saved(calendar(spark, base_dir), "calendar")
+    required = absence_ops.before_separation(absence_ops.required_days(
+        days, employees, read_table(spark, base_dir, "leave_ledger"), read_table(spark, base_dir, "holidays")), changes)
+    attended = shift_ops.shift_attendance(raw_logs(spark, base_dir), employees, days)
+    return staffing_coverage(required, days, attended, employee_masterfile(employees, changes))
+
+
 PERIOD_MEASURES = ["worked_minutes", "tardiness_minutes", "undertime_minutes",
                    "overtime_minutes", "night_diff_minutes"]
 

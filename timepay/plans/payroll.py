@@ -24,6 +24,7 @@ from timepay.operators import shifts as shift_ops
 from timepay.operators.absences import before_separation, required_days, separation_dates
 from timepay.operators.allocation import department_days, share_by_days
 from timepay.operators.employees import clean_upper, with_latest_state
+from timepay.operators.exceptions import dated_exceptions, period_exceptions
 from timepay.operators.pay import MONEY, cents
 from timepay.operators.periods import with_period
 from timepay.operators.policy import IN_FORCE, PayPolicy, with_policies
@@ -283,6 +284,22 @@ def retroactive_pay_job(spark: SparkSession, base_dir: str, lag_days: int = PAYM
     return both.withColumn("back_pay", (F.col("due_net") - F.col("known_net")).cast(MONEY))
 
 
+def payroll_exceptions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What makes a payroll doubtful, counted per period, employee and issue, to be read before its release.
+
+    Dated findings count in the period that holds their day; those in no period are left out.
+    """
+    plan = PayRun(spark, base_dir)
+    run = saved(plan.run.select(*KEYS, "date_from", "band_found", "negative_net"), "run")
+    changes = plan.table("employee_changes")
+    salaries = pay.effective_salary(plan.calendar, plan.table("employees"), changes)
+    dated = with_period(dated_exceptions(plan.shifts, plan.table("leave_ledger"), salaries), "day", plan.periods)
+    attended = with_period(plan.shifts.select("employee_id", "shift_date"), "shift_date", plan.periods).select(*KEYS)
+    undated = period_exceptions(run, attended, separation_dates(changes), plan.table("pay_entries"))
+    return (dated.drop("day").unionByName(undated).groupBy("payroll_period_id", "employee_id", "issue")
+            .agg(F.sum("items").alias("item_count")))
+
+
 def labor_cost_allocation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every gross pay charged to the departments that the employee belonged to on the period's scheduled days."""
     plan = PayRun(spark, base_dir)
