@@ -85,10 +85,15 @@ def shift_spans(punches: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
         F.max("punch_time").alias("last_out"),
         F.sum("copies").cast("bigint").alias("punch_count"),
     )
+    return with_schedule(shifts, calendar, *by)
+
+
+def with_schedule(spans: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """Punch spans with what the calendar says of their shift, where it has one."""
     cal = calendar.select(
         "employee_id", F.col("calendar_date").alias("shift_date"), "shift_start", "shift_end",
         "break_minutes", "is_workday")
-    return shifts.join(cal, ["employee_id", "shift_date"], "left").select(
+    return spans.join(cal, ["employee_id", "shift_date"], "left").select(
         *SHIFT_COLUMNS, "break_minutes", "is_workday", *by)
 
 
