@@ -8,7 +8,7 @@ from itertools import permutations
 import numpy as np
 from pyspark.sql import functions as F
 
-from timepay.llm import decontamination, language_id
+from timepay.llm import decontamination, language_id, winnowing
 from timepay.llm.texts import sampled_texts
 
 
@@ -51,3 +51,22 @@ def test_samples_hold_different_texts_of_each_group(spark):
     assert [r.lang for r in got] == ["a"] * 5 + ["b"] and len({r.text for r in got}) == 6
     assert len(sampled_texts(docs, "text", 21)) == 21
     assert sampled_texts(docs.where(F.lit(False)), "text", 5, "lang") == []
+
+
+def test_joined_fingerprint_is_that_of_the_whole_text(spark):
+    # Invented texts, many of them shorter than a gram or a window, with blanks on both sides of the border.
+    rng = random.Random(4)
+    text = lambda: "".join(rng.choices("ab \n🙂é", k=rng.choice((0, 1, 2, 4, 6, 9, 14, 30, 80))))
+    rows = []
+    for _ in range(1500):
+        a, b = text(), text()
+        added = b[:rng.randint(0, len(b))]
+        rows.append((a, b, added, a[:rng.randint(0, len(a))] + added))
+    frame = spark.createDataFrame(rows, "a string, b string, added string, text string")
+    for gram, window in ((5, 4), (3, 1), (2, 6)):
+        marked = frame
+        for name in ("a", "b", "text"):
+            marked = winnowing.with_fingerprint(marked, name, f"{name}_marks", gram, window)
+        joined = winnowing.with_joined_fingerprint(marked, "text", "added", "a_marks", "b_marks", "joined", gram, window)
+        wrong = [r for r in joined.select("a", "b", "text", "text_marks", "joined").collect() if r.text_marks != r.joined]
+        assert not wrong, wrong[:3]

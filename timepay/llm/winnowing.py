@@ -43,6 +43,15 @@ def _window_minima(grams: Column, window: int) -> Column:
     return F.array_distinct(F.slice(smallest, 1, F.greatest(F.size(grams) - (window - 1), F.lit(1))))
 
 
+def _plain(text: str | Column) -> Column:
+    """The text with every run of white space as one blank, and none outside."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+
+
+def _position(mark: Column) -> Column:
+    return F.lit(LAST) - mark.bitwiseAND(F.lit(LAST))
+
+
 def with_fingerprint(df: DataFrame, text_col: str, name: str, gram: int = GRAM,
                      window: int = WINDOW) -> DataFrame:
     """``df`` with ``name``: kept hashes of the text, each joined with its position.
@@ -52,11 +61,47 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, gram: int = GRAM,
     count characters of the text without outer white space, each inner run of it as one.
     """
     plain, grams = f"__{name}_plain", f"__{name}_grams"
-    return (df.withColumn(plain, F.trim(F.regexp_replace(F.coalesce(text_col, F.lit("")), r"\s+", " ")))
+    return (df.withColumn(plain, _plain(text_col))
             .withColumn(grams, _grams(F.col(plain), gram))
             .withColumn(name, _window_minima(F.col(grams), window)).drop(plain, grams))
 
 
+def with_joined_fingerprint(df: DataFrame, text_col: str, added_col: str, first: str, second: str, name: str,
+                            gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """``df`` with ``name``: the fingerprint of a text that joins the starts of two texts.
+
+    ``first`` and ``second`` are the fingerprints of those texts, ``added_col`` is the part
+    taken from the second. The result is that of :func:`with_fingerprint` on ``text_col``, but
+    only characters near the border and near the end are hashed: elsewhere all windows
+    around a position are those of the text it came from, and so is what they keep.
+    """
+    plain, size, border = (f"__{name}_{part}" for part in ("plain", "size", "border"))
+    # The lengths are columns of their own, as a filter computes what it compares with for every mark.
+    staged = (df.withColumn(plain, _plain(text_col)).withColumn(size, F.char_length(plain))
+              .withColumn(border, F.col(size) - F.char_length(_plain(added_col))))
+    reach, start = window - 1, F.col(border)
+    end = F.col(size) - gram  # the last gram's position; below 0 in a text shorter than a gram
+    last = F.greatest(end, F.lit(0))
+
+    def between(marks: Column, low: Column, high: Column) -> Column:
+        return F.filter(marks, lambda x: x.bitwiseAND(F.lit(LAST)).between(LAST - high, LAST - low))
+
+    def hashed(low: Column, high: Column) -> tuple[Column, ...]:
+        begin = F.greatest(low - reach, F.lit(0))
+        return F.substring(plain, begin + 1, high - begin + reach + gram), begin, low, high
+
+    parts = {"seam": hashed(F.greatest(start - gram - reach, F.lit(0)), F.least(last, start + reach - 1)),
+             "tail": hashed(F.greatest(start + reach, end - reach + 1), last)}
+    for part, (text, *_) in parts.items():
+        staged = staged.withColumn(f"__{name}_{part}", _grams(text, gram))
+    fresh = {part: between(F.transform(_window_minima(F.col(f"__{name}_{part}"), window), lambda x: x - begin), low, high)
+             for part, (_, begin, low, high) in parts.items()}
+    return staged.withColumn(name, F.concat(
+        between(F.col(first), F.lit(0), start - 1 - gram - reach), fresh["seam"],
+        F.transform(between(F.col(second), F.lit(reach), end - reach - start), lambda x: x - start), fresh["tail"],
+    )).drop(plain, size, border, *[f"__{name}_{part}" for part in parts])
+
+
 def hashes(fingerprint: str) -> Column:
     """The distinct hashes of a fingerprint, without their positions."""
     return F.array_distinct(F.transform(fingerprint, lambda x: F.shiftright(x, POSITION_BITS)))
@@ -65,8 +110,7 @@ def hashes(fingerprint: str) -> Column:
 def as_text(fingerprint: str) -> Column:
     """``hash:position`` of each kept hash in text order, hash in hex, joined by blanks."""
     return F.array_join(F.transform(fingerprint, lambda x: F.concat_ws(
-        ":", F.lower(F.hex(F.shiftrightunsigned(x, POSITION_BITS))),
-        (F.lit(LAST) - x.bitwiseAND(F.lit(LAST))).cast("string"))), " ")
+        ":", F.lower(F.hex(F.shiftrightunsigned(x, POSITION_BITS))), _position(x).cast("string"))), " ")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -111,10 +155,10 @@ def winnowing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paired = with_next(docs, "doc_id", ["text", "own"], lambda rows: with_fingerprint(rows, "text", "own"))
     taken = F.floor(F.col("n_chars") / 4).cast("int")
     edited = (paired.withColumn("n_chars", F.char_length("text").cast("long"))
+              .withColumn("added", F.substring("next_text", F.lit(1), taken))
               .withColumn("edited", F.concat(
-                  F.substring("text", F.lit(1), F.col("n_chars").cast("int") - taken),
-                  F.substring("next_text", F.lit(1), taken))))
-    compared = with_fingerprint(edited, "edited", "changed").select(
+                  F.substring("text", F.lit(1), F.col("n_chars").cast("int") - taken), "added")))
+    compared = with_joined_fingerprint(edited, "edited", "added", "own", "next_own", "changed").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed",
         *[hashes(c).alias(f"{c}_set") for c in ("own", "changed", "next_own")])
     return compared.select(
