@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from timepay.functions.parsing import with_punch_seconds
-from timepay.plans import dtr
+from timepay.operators import shifts
+from timepay.operators.schedule import schedule_calendar
+from timepay.plans import attendance, dtr
 
 
 def test_export_sorts_a_saved_log_instead_of_parsing_again(spark, small_dir, tmp_path):
@@ -15,3 +19,30 @@ def test_punch_texts_without_some_parts(spark):
     texts = {"12:05 AM": 300, "1:02:03 pm": 46_923, "07:30": 27_000, "-": None, "": None, "0.5": 43_200}
     found = with_punch_seconds(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "seconds")
     assert {r.text: r.seconds for r in found.collect()} == texts
+
+
+def test_calendar_is_expanded_by_many_tasks(spark, small_dir):
+    assert attendance.calendar(spark, small_dir).rdd.getNumPartitions() == 8
+
+
+def test_shifts_across_the_end_of_a_month(spark):
+    day, at = dt.date, dt.datetime
+    schedules = spark.createDataFrame(
+        [(1, "Midnight", 0, 8 * 3600, 60, False)],
+        "id bigint, schedule_name string, time_in int, time_out int, break_minutes int, is_shifting boolean")
+    assignments = spark.createDataFrame(
+        [(1, 7, 1, day(2026, 2, 1), None)],
+        "id bigint, employee_id bigint, schedule_id bigint, effective_date date, end_date date")
+    employees = spark.createDataFrame([(7, "00000007")], "id bigint, employee_code string")
+    raw = spark.createDataFrame(
+        [("00000007", day(2026, 1, 31), at(2026, 1, 31, 23, 50), at(2026, 1, 31, 8, 5)),
+         ("00000007", day(2026, 1, 30), at(2026, 1, 30, 12), None),
+         ("00000007", day(2026, 2, 28), at(2026, 2, 28, 21), at(2026, 2, 28, 20, 30))],
+        "employee_code string, attendance_date date, time_in timestamp_ntz, time_out timestamp_ntz")
+    found = shifts.shift_attendance(raw, employees, schedule_calendar(assignments, schedules))
+    rows = {r.shift_date: (r.shift_start, r.first_in, r.last_out, r.punch_count) for r in found.collect()}
+    assert rows == {
+        day(2026, 1, 30): (None, at(2026, 1, 30, 12), at(2026, 1, 30, 12), 1),
+        day(2026, 2, 1): (at(2026, 2, 1), at(2026, 1, 31, 23, 50), at(2026, 2, 1, 8, 5), 2),
+        day(2026, 3, 1): (at(2026, 3, 1), at(2026, 2, 28, 21), at(2026, 2, 28, 21), 1),
+        day(2026, 3, 2): (at(2026, 3, 2), at(2026, 3, 1, 20, 30), at(2026, 3, 1, 20, 30), 1)}

@@ -43,9 +43,7 @@ SPAN_COLUMNS = ["employee_id", "shift_date", "first_in", "last_out", "punch_coun
 def file_spans(files: DataFrame, rows: DataFrame, employees: DataFrame, days: DataFrame) -> DataFrame:
     """Punch span and count per employee, shift date and file, with the time the file landed."""
     punches = shift_ops.punches_by_shift(clean_raw_logs(files, rows_of(files, rows)), employees, days, "file_id")
-    spans = punches.groupBy("employee_id", "shift_date", "file_id").agg(
-        F.min("punch_time").alias("first_in"), F.max("punch_time").alias("last_out"),
-        F.sum("copies").cast("bigint").alias("punch_count"))
+    spans = shift_ops.shift_spans(punches, "file_id")
     landed = files.select(F.col("file_id").cast("bigint").alias("file_id"), "landed_at")
     return spans.join(landed, "file_id").select(*SPAN_COLUMNS, "file_id", "landed_at")
 
