@@ -222,3 +222,14 @@ def test_masterfile_takes_latest_change(spark):
     assert sorted(got) == [1, 2]
     assert (got[1].department, got[1].monthly_salary) == ("Ops", Dec("2000.00"))
     assert (got[2].department, got[2].monthly_salary) == (None, Dec("3000.00"))
+
+
+def test_register_totals_outgrow_one_employees_money(spark):
+    # Made-up pay: each amount fits an employee's money type, their sum does not.
+    run = spark.createDataFrame([(e, 1, Dec("9000000000.00"), Dec("1.00"), Dec("8999999999.00")) for e in (1, 2)],
+                                f"employee_id bigint, payroll_period_id bigint, gross_pay {pay.MONEY}, "
+                                f"total_deductions {pay.MONEY}, net_pay {pay.MONEY}")
+    master = spark.createDataFrame([(1, "Ops"), (2, "Ops")], "id bigint, department string")
+    rows = {(r.level, r.employee_id): r.gross_pay for r in run_ops.payroll_register(run, master).collect()}
+    assert rows == {("EMPLOYEE", 1): Dec("9000000000.00"), ("EMPLOYEE", 2): Dec("9000000000.00"),
+                    ("DEPARTMENT", None): Dec("18000000000.00"), ("PERIOD", None): Dec("18000000000.00")}
