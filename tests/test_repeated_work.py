@@ -6,7 +6,7 @@ import datetime as dt
 
 from timepay.functions.parsing import with_punch_seconds
 from timepay.operators import shifts
-from timepay.operators.schedule import schedule_calendar
+from timepay.operators.schedule import schedule_calendar, schedule_spans
 from timepay.plans import attendance, dtr
 
 
@@ -46,3 +46,23 @@ def test_shifts_across_the_end_of_a_month(spark):
         day(2026, 2, 1): (at(2026, 2, 1), at(2026, 1, 31, 23, 50), at(2026, 2, 1, 8, 5), 2),
         day(2026, 3, 1): (at(2026, 3, 1), at(2026, 2, 28, 21), at(2026, 2, 28, 21), 1),
         day(2026, 3, 2): (at(2026, 3, 2), at(2026, 3, 1, 20, 30), at(2026, 3, 1, 20, 30), 1)}
+
+
+def test_runs_of_days_serve_for_a_calendar(spark):
+    day, at = dt.date, dt.datetime
+    schedules = spark.createDataFrame(
+        [(1, "Day", 8 * 3600, 17 * 3600, 60, False), (2, "Night", 22 * 3600, 6 * 3600, 30, True)],
+        "id bigint, schedule_name string, time_in int, time_out int, break_minutes int, is_shifting boolean")
+    assignments = spark.createDataFrame(
+        [(1, 7, 1, day(2025, 1, 1), None), (2, 7, 2, day(2026, 3, 4), day(2026, 3, 5))],
+        "id bigint, employee_id bigint, schedule_id bigint, effective_date date, end_date date")
+    spans = schedule_spans(assignments, schedules)
+    assert sorted((r.calendar_date, r.last_date, r.schedule_id) for r in spans.collect()) == [
+        (day(2026, 1, 1), day(2026, 3, 3), 1), (day(2026, 3, 4), day(2026, 3, 5), 2), (day(2026, 3, 6), day(2026, 12, 31), 1)]
+    employees = spark.createDataFrame([(7, "00000007")], "id bigint, employee_code string")
+    raw = spark.createDataFrame(
+        [("00000007", day(2026, 3, d), at(2026, 3, d, h), at(2026, 3, d, (h + 9) % 24)) for d in range(1, 9) for h in (3, 8, 21)],
+        "employee_code string, attendance_date date, time_in timestamp_ntz, time_out timestamp_ntz")
+    by_run, by_day = (sorted(map(tuple, shifts.shift_attendance(raw, employees, c).collect()))
+                      for c in (spans, schedule_calendar(assignments, schedules)))
+    assert by_run == by_day and len(by_run) > 7

@@ -43,3 +43,15 @@ def test_an_employee_counts_once_an_hour(spark):
               (2, D(2026, 3, 2), T(2026, 3, 2, 12), T(2026, 3, 2, 13))]
     assert _coverage(spark, [], shifts) == {
         ("OPS", T(2026, 3, 2, 11)): (0, 1, 0), ("OPS", T(2026, 3, 2, 12)): (0, 2, 0)}
+
+
+def test_a_run_of_days_and_hours_past_midnight(spark):
+    # One calendar row stands for three nights; only the second is required. The shift ends on the hour.
+    calendar = spark.createDataFrame(
+        [(1, D(2026, 3, 2), D(2026, 3, 4), T(2026, 3, 2, 23), T(2026, 3, 3, 2))],
+        "employee_id bigint, calendar_date date, last_date date, shift_start timestamp_ntz, shift_end timestamp_ntz")
+    got = staffing_coverage(spark.createDataFrame([(1, D(2026, 3, 3))], "employee_id bigint, day date"), calendar,
+                            spark.createDataFrame([], SHIFTS),
+                            spark.createDataFrame([(1, "Ops")], "id bigint, department string")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("OPS", T(2026, 3, 3, 23) + dt.timedelta(hours=i), 1, 0, 1) for i in range(3)]

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timepay.operators import shifts as shift_ops
 from timepay.operators.cleaning import clean_raw_logs
-from timepay.plans.attendance import calendar
+from timepay.plans.attendance import schedules_held
 from timepay.session import saved, scratch_folder
 from timepay.sinks.tables import VERSION, committed_versions, with_month
 from timepay.sources.tables import read_table
@@ -144,7 +144,7 @@ def update_facts(files: DataFrame, rows: DataFrame, employees: DataFrame, days:
 def start_attendance_facts(spark: SparkSession, files_path: str, rows: DataFrame, employees: DataFrame,
                            days: DataFrame, facts_path: str, checkpoint_path: str, available_now: bool = True,
                            files_per_batch: int | None = None) -> StreamingQuery:
-    """Start keeping ``facts_path`` current; ``days`` is the schedule calendar.
+    """Start keeping ``facts_path`` current; ``days`` is the schedule calendar, best as runs of days.
 
     Landed files of one batch count in order of ``landed_at``, then ``file_id``; batches
     count in the order in which their files appeared in the landing folder. A facts folder
@@ -163,6 +163,6 @@ def stream_attendance_facts_job(spark: SparkSession, base_dir: str, facts_path:
     facts_path = facts_path or scratch_folder(spark, "live-facts")
     start_attendance_facts(
         spark, landed_files_glob(base_dir), read_table(spark, base_dir, "dtr_rows"),
-        read_table(spark, base_dir, "employees"), saved(calendar(spark, base_dir), "calendar"), facts_path,
+        read_table(spark, base_dir, "employees"), saved(schedules_held(spark, base_dir), "schedules"), facts_path,
         checkpoint_path or scratch_folder(spark, "live-facts-state")).awaitTermination()
     return read_changes(spark, facts_path)
