@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import time
 from itertools import permutations
 
 import numpy as np
@@ -45,6 +46,17 @@ def test_number_signs_are_no_letters():
     assert language_id.WORDS.findall("½ ② Ⅳ 7 Straße x² 三") == ["Straße", "x", "三"]
 
 
+def test_words_are_found_fast_beside_number_signs():
+    text = "Straße x² ½ ② Ⅳ 7 三x½y a_b été don't " * 500  # invented
+    times = []
+    for find in (language_id.WORDS.findall, language_id.words_of):
+        start = time.process_time()
+        found = find(text)
+        times.append(time.process_time() - start)
+        assert found == "Straße x 三x y a b été don t".split() * 500
+    assert times[1] < times[0] / 2
+
+
 def test_samples_hold_different_texts_of_each_group(spark):
     rows = [("a", "copied")] * 500 + [("a", f"a{i}") for i in range(20)] + [("b", "only"), ("b", "only")]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(8)

@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray):
-    """Each step's label probabilities, and the expected number of moves between labels."""
+def label_chances(scores: np.ndarray, real: np.ndarray, moves: np.ndarray):
+    """Each step's label probabilities, and the messages that they come from: local, ahead and back."""
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     local[~real] = 1
     go, stay = np.exp(moves - moves.max()), ~real[:, :, None]
@@ -24,10 +24,16 @@ def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray):
         new = np.where(stay[t + 1] | stay[t], new, new @ go.T)
         back[t] = new / new.sum(axis=1, keepdims=True)
     both = ahead * back
+    return both / both.sum(axis=2, keepdims=True), local, ahead, back
+
+
+def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray):
+    """Each step's label probabilities, and the expected number of moves between labels."""
+    chances, local, ahead, back = label_chances(scores, real, moves)
+    go = np.exp(moves - moves.max())
     pairs = real[1:] & real[:-1]
     joint = ahead[:-1][pairs][:, :, None] * go * (local * back)[1:][pairs][:, None, :]
-    return (both / both.sum(axis=2, keepdims=True),
-            (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0))
+    return chances, (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
 def seen_moves(labels: np.ndarray, real: np.ndarray, count: int) -> np.ndarray:

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from timepay.llm.chain import forward_backward, seen_moves, windows
+from timepay.llm.chain import forward_backward, label_chances, seen_moves, windows
 from timepay.llm.texts import map_texts, sampled_texts
 from timepay.sources.tables import read_table
 
 # Word characters that are numbers but no letters, such as fractions and Roman numeral signs.
 _NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
 WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_RUNS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
 # Rows for each language that the model is fitted on, and the longest text among them.
@@ -37,6 +38,17 @@ SEGMENT, CONTEXT = 256, 16
 MEMO_SIZE = 300_000
 
 
+def words_of(text: str) -> list[str]:
+    """What ``WORDS`` finds in a text.
+
+    It tests each letter against a thousand number signs, so it only reads runs that hold one.
+    """
+    runs = _RUNS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in ([run] if run.isalpha() else WORDS.findall(run))]
+
+
 def features(word: str) -> list[str]:
     """Affixes of up to three letters, inner trigrams and the word itself."""
     found = [f"={word}", f"^{word[:1]}", f"^{word[:2]}", f"^{word[:3]}",
@@ -70,7 +82,7 @@ def fit(texts: list[str], langs: list[str], seed: int = 7, text_pieces: int = TE
     At most ``text_pieces`` come from a text, from all over it, and ``language_pieces`` from a language.
     """
     rng, languages = np.random.default_rng(seed), sorted(set(langs))
-    words = [[w.lower() for w in WORDS.findall(text)] for text in texts]
+    words = [[w.lower() for w in words_of(text)] for text in texts]
     pieces = [(languages.index(lang), text[a:a + SEQUENCE // 2]) for lang, text in zip(langs, words, strict=True)
               for starts in [range(0, len(text), SEQUENCE // 2)]
               for a in sorted(rng.choice(starts, min(len(starts), text_pieces), replace=False).tolist() if text else [])]
@@ -127,7 +139,7 @@ def _step(chain: Chain, sequences: list, squares: list[np.ndarray]) -> None:
 
 def _label(chain: Chain, texts: list[str], memo: dict[str, int], table: list) -> list:
     """Language and score of each text. ``memo`` numbers known words, ``table[0]`` holds their scores."""
-    words = [WORDS.findall(text.lower()) for text in texts]
+    words = [words_of(text.lower()) for text in texts]
     fresh = list(set().union(*words).difference(memo))
     memo.update(zip(fresh, range(len(memo), len(memo) + len(fresh)), strict=True))
     table[0] = np.concatenate([table[0], chain.emissions(fresh)])
@@ -138,7 +150,7 @@ def _label(chain: Chain, texts: list[str], memo: dict[str, int], table: list) ->
         owner, at, real, core = windows(sizes, SEGMENT, CONTEXT)
         begin = np.cumsum(sizes) - sizes
         scores = table[0][ids[np.where(real, at + begin[owner], 0)]]
-        chances = forward_backward(scores, real, chain.moves)[0]
+        chances = label_chances(scores, real, chain.moves)[0]
         np.add.at(totals, owner, (chances * core[:, :, None]).sum(axis=0))
     share = totals / np.maximum(sizes, 1)[:, None]
     best = share.argmax(axis=1) if len(chain.languages) else np.zeros(len(texts), int)
