@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from timepay.functions import parsing
 from timepay.functions.parsing import parse_date_text, with_punch_seconds
 
 DATES = {
@@ -36,3 +38,17 @@ def test_dates(cells):
 def test_punches(cells):
     got = with_punch_seconds(cells(PUNCHES), "cell", "seconds").select("cell", "seconds").collect()
     assert {text: seconds for text, seconds in got} == PUNCHES
+
+
+def test_a_text_that_comes_again_is_parsed_once():
+    parsing._punch_seconds.cache_clear()
+    for _ in range(2):
+        found = parsing._punches(pa.array(["08:15", None, "8:15:30 pm", "08:15", "x" * 2_000] * 50))
+        assert found.to_pylist() == [29_700, None, 72_930, 29_700, None] * 50
+    assert parsing._punch_seconds.cache_info().misses == 2
+
+
+def test_years_of_four_digits_and_bytes_that_are_no_text():
+    cells = pa.array([b"0000-02-29", b"9999-12-31", b"1900-2-29", b"\xff"], pa.binary())
+    days = parsing._dates(cells).cast(pa.int32()).to_pylist()
+    assert days == [-719_469, 2_932_896, None, None]
