@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from timepay.functions.parsing import with_punch_seconds
 from timepay.operators import shifts
 from timepay.operators.schedule import schedule_calendar, schedule_spans
 from timepay.plans import attendance, dtr
+from timepay.plans.payroll import PayRun
 
 
 def test_export_sorts_a_saved_log_instead_of_parsing_again(spark, small_dir, tmp_path):
@@ -66,3 +68,15 @@ def test_runs_of_days_serve_for_a_calendar(spark):
     by_run, by_day = (sorted(map(tuple, shifts.shift_attendance(raw, employees, c).collect()))
                       for c in (spans, schedule_calendar(assignments, schedules)))
     assert by_run == by_day and len(by_run) > 7
+
+
+def test_pay_lines_are_computed_by_compiled_code(spark, small_dir, capsys):
+    lines = PayRun(spark, small_dir).fact_lines()
+    capsys.readouterr()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no code before it runs
+    try:
+        lines.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # the JVM interprets longer methods
