@@ -89,6 +89,21 @@ def test_each_rule_changes_what_it_governs(spark, folder):
     assert [tuple(r) for r in same] == [(1, 1, Dec("19137.50"), Dec("19137.50"), Dec("0.00"))]
 
 
+def test_policies_computed_together_pay_what_each_pays_alone(spark, folder):
+    # A change that comes twice, leave on a day without a shift, and entries of nobody on the schedule.
+    raise_ = change(1, "SALARY", D(2026, 1, 6), T(2026, 1, 2), salary="33000.00")
+    leave = [(1, 1, "FILING", "LWOP", D(2026, 1, 7), Dec("1.00"), "APPROVED")]
+    entries = [(1, 1, 1, "BONUS", Dec("100.00"), None), (2, 2, 1, "BONUS", Dec("5.00"), None), (3, 1, 9, "BONUS", Dec("7.00"), None)]
+    path = folder([raise_, raise_], leave=leave, entries=entries)
+    money = ["employee_id", "payroll_period_id", "basic_pay", "overtime_pay", "bonus", "tardiness_deduction",
+             "unpaid_leave_deduction", "net_pay"]
+    alone = [tuple(payroll.PayRun(spark, path, (p,)).run.select(*money).collect()[0]) for p in (IN_FORCE, payroll.PROPOSED)]
+    together = payroll.PayRun(spark, path, (IN_FORCE, payroll.PROPOSED)).run.orderBy("scenario").select(*money).collect()
+    assert [tuple(r) for r in together] == alone
+    # Days at 22,000, 33,000 and 33,000; the day of leave costs 33,000 x 12 / 22.
+    assert alone[0][2:5:2] == (Dec("14666.67"), Dec("100.00")) and alone[0][6] == Dec("18000.00")
+
+
 def test_back_pay_is_what_arrived_late(spark, folder):
     # The raise to 22,000 is recorded in February and the Saturday lands at the cutoff itself.
     raise_ = change(1, "SALARY", D(2026, 1, 1), T(2026, 2, 1))

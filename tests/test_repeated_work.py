@@ -4,12 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from contextlib import contextmanager
+
+import pytest
 
 from timepay.functions.parsing import with_punch_seconds
 from timepay.operators import shifts
+from timepay.operators.policy import IN_FORCE
 from timepay.operators.schedule import schedule_calendar, schedule_spans
 from timepay.plans import attendance, dtr
-from timepay.plans.payroll import PayRun
+from timepay.plans.payroll import PROPOSED, PayRun
+
+
+@contextmanager
+def whole_plans(spark):
+    """Gives a function that shows the whole plan of a DataFrame; adaptive plans show little before they run."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def test_export_sorts_a_saved_log_instead_of_parsing_again(spark, small_dir, tmp_path):
@@ -80,3 +94,11 @@ def test_pay_lines_are_computed_by_compiled_code(spark, small_dir, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8_000  # the JVM interprets longer methods
+
+
+@pytest.mark.parametrize("policies", [(IN_FORCE,), (IN_FORCE, PROPOSED)])
+def test_pay_lines_are_moved_once_and_not_sorted_for_their_salary(spark, small_dir, policies):
+    with whole_plans(spark) as plan_of:
+        plan = plan_of(PayRun(spark, small_dir, policies).totals)
+    assert "ShuffledHashJoin [employee_id" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*scenario", plan)

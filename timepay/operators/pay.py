payroll_policy_comparison: deal pay lines out by employee before they are priced

Symptom: a payroll run spilled while it summed its pay lines, most of all with two sets of pay rules.
Evidence: over ten times sf0.1 (6.7 million sheet rows, 80 MB of memory a task), Spark's event log showed 296 MB spilled to disk. Each task met nearly every employee and period, so 0.9 million sums became 8.5 million partial ones; where salaries were too large to broadcast, all lines were sorted as well.
Fix: lines go to the task of their employee, which looks salaries up in a small hash table and sums its own employees only. Several policies share these lines until they are measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4381 -> 3582 s, shuffle 6.56 -> 6.13 GB, spill 2.25 -> 0.00 GB, read 2.21 -> 2.23 GB, longest task 62 -> 44 s, peak JVM execution memory of a task 1571 -> 656 MB; at 6 GB of input CPU 18230 -> 13349 s, shuffle 45.26 -> 37.47 GB, spill 14.83 -> 0.00 GB, read 13.66 -> 13.80 GB, longest task 107 -> 40 s, peak JVM execution memory of a task 2866 -> 1275 MB; with hot keys, at 1 GB of input CPU 4177 -> 3538 s, shuffle 6.38 -> 5.96 GB, spill 2.19 -> 0.00 GB, read 2.18 -> 2.20 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 1671 -> 656 MB.

@@ -76,10 +76,12 @@ def salary_segments(changes: DataFrame, by: tuple[str, ...] = ("employee_id",))
 
 def salary_as_of(keys: DataFrame, date_col: str, employees: DataFrame,
                  changes: DataFrame, name: str = "monthly_salary",
-                 by: tuple[str, ...] = ("employee_id",)) -> DataFrame:
+                 by: tuple[str, ...] = ("employee_id",), dealt: bool = False) -> DataFrame:
     """``keys`` (holding ``employee_id`` and ``date_col``) with the salary in force that day.
 
     ``by`` names columns of both ``keys`` and ``changes``: only changes equal in them count.
+    ``dealt``: ``keys`` are partitioned by employee already. Each task then looks them up among
+    the few salaries of its employees, and neither sorts nor moves them.
 
     Without a dated change the employee master's salary applies, null as 0.00.
     """
@@ -89,6 +91,8 @@ def salary_as_of(keys: DataFrame, date_col: str, employees: DataFrame,
            & (F.col("_seg_until").isNull() | (F.col(date_col) < F.col("_seg_until"))))
     base = employees.select(F.col("id").cast("bigint").alias("_base_employee"),
                             F.col("monthly_salary").cast(MONEY).alias("_base_salary"))
+    if dealt:
+        seg, base = seg.hint("shuffle_hash"), base.hint("shuffle_hash")
     joined = (keys.join(seg, hit, "left")
               .join(base, F.col("employee_id") == F.col("_base_employee"), "left"))
     salary = F.coalesce(F.col("_seg_salary"), F.col("_base_salary"), F.lit(0).cast(MONEY))

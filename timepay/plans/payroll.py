@@ -1,8 +1,8 @@
 """The payroll run and the reports built on it.
 
 A run is one linear plan. Scheduled days, attendance facts, absences and leave become
-lines of one table, which meets the salaries once and is summed once per employee and
-period; contributions, tax and net pay follow row by row. The schedule calendar and the
+lines, which are dealt out by employee. So a task meets the salaries and the sums of its own
+employees only. Contributions, tax and net pay follow row by row. The schedule calendar and the
 shifts, which feed several kinds of lines, are saved first.
 
 A run can apply several sets of pay rules at once. They differ only in columns of the
@@ -34,7 +34,7 @@ from timepay.plans.pay import YEAR
 from timepay.plans.people import masterfile
 from timepay.session import saved, scratch_folder
 from timepay.sinks.tables import replace_partitions, upsert, with_month
-from timepay.sources.tables import read_table
+from timepay.sources.tables import read_table, spread_to_expand
 
 KEYS = ["employee_id", "payroll_period_id"]
 SCHEMES = ("SSS", "PHILHEALTH", "PAGIBIG")
@@ -84,8 +84,12 @@ class PayRun:
                 .where(F.col(date_col) <= F.col("separated_on")).drop("separated_on"))
 
     def by_policy(self, days: DataFrame, date_col: str, *period_columns: str) -> DataFrame:
-        """``days`` with their payroll period, once for each policy."""
-        return with_policies(with_period(days, date_col, self.periods, *period_columns), self.policies)
+        """``days`` with their payroll period, in their scenarios where these know different records."""
+        return self.in_scenarios(with_period(days, date_col, self.periods, *period_columns))
+
+    def in_scenarios(self, lines: DataFrame, priced: bool = False) -> DataFrame:
+        """``lines`` once for each policy: with cutoffs before they are ``priced``, else after, so that fewer are moved."""
+        return with_policies(lines, self.policies) if priced != self.has_cutoffs else lines
 
     @property
     def periods(self) -> DataFrame:
@@ -137,10 +141,22 @@ class PayRun:
     # --- lines ------------------------------------------------------------
 
     def fact_lines(self) -> DataFrame:
-        shifts = self.shifts if self.has_cutoffs else self.by_policy(self.shifts, "shift_date")
-        measured = shift_ops.shift_measures(shifts, F.col("grace_minutes"), F.col("long_span_minutes"))
-        facts = shift_ops.attendance_facts(measured, "payroll_period_id", "scenario", "rate_divisor")
-        return pay.with_holiday_type(facts, self.table("holidays")).withColumnRenamed("attendance_date", "day")
+        """The attendance facts of each policy with the salary of their day.
+
+        Facts take less room than shifts, so they are what is dealt out, unless several policies
+        would make several facts of a shift.
+        """
+        def facts(shifts: DataFrame, *more: str) -> DataFrame:
+            measured = shift_ops.shift_measures(shifts, F.col("grace_minutes"), F.col("long_span_minutes"))
+            found = shift_ops.attendance_facts(measured, "payroll_period_id", "scenario", "rate_divisor", *more)
+            return pay.with_holiday_type(found, self.table("holidays")).withColumnRenamed("attendance_date", "day")
+
+        if self.has_cutoffs:
+            return self.priced(facts(self.shifts), "day")
+        shifts = self.by_policy(self.shifts, "shift_date")
+        if len(self.policies) == 1:
+            return self.priced(facts(self.in_scenarios(shifts, priced=True)), "day")
+        return facts(self.in_scenarios(self.priced(shifts, "shift_date"), priced=True), "monthly_salary")
 
     def absence_lines(self) -> DataFrame:
         required = self.by_policy(required_days(self.calendar, self.table("employees"), self.table("leave_ledger"),
@@ -164,6 +180,13 @@ class PayRun:
         return pay.salary_as_of(rows, date_col, self.table("employees"), self.changes, name,
                                 by=("employee_id", *self.view))
 
+    def priced(self, lines: DataFrame, date_col: str) -> DataFrame:
+        """``lines`` with the salary of their day, dealt out by employee unless each period has its own view of salaries."""
+        if self.has_cutoffs:
+            return self.salary_on(lines, date_col)
+        return pay.salary_as_of(spread_to_expand(lines, "employee_id"), date_col, self.table("employees"), self.changes,
+                                dealt=True)
+
     @cached_property
     def totals(self) -> DataFrame:
         """Every earning and deduction that needs no band table, per employee, period and scenario.
@@ -171,13 +194,12 @@ class PayRun:
         Only employees with a scheduled day in the period are paid.
         """
         scheduled = self.by_policy(self.calendar.select("employee_id", F.col("calendar_date").alias("day")), "day")
-        dated = [scheduled.withColumn("scheduled", F.lit(True)), self.fact_lines(), self.absence_lines(),
-                 self.leave_lines()]
+        dated = [scheduled.withColumn("scheduled", F.lit(True)), self.absence_lines(), self.leave_lines()]
         merge = lambda a, b: a.unionByName(b, allowMissingColumns=True)
-        priced = self.salary_on(reduce(merge, dated), "day")
         undated = merge(pay.period_extras(self.table("pay_entries")),
                         self.loan_ledger().select(*KEYS, F.col("deduction").alias("loan_deduction")))
-        lines = merge(priced, with_policies(undated, self.policies))
+        unmeasured = self.priced(reduce(merge, [*dated, self.in_scenarios(undated)]), "day")
+        lines = merge(self.in_scenarios(unmeasured, priced=True), self.fact_lines())
         salary, divisor = F.col("monthly_salary"), F.col("rate_divisor")
         in_total = lambda x: F.coalesce(F.sum(x), F.lit(0))
         a_year = pay.MONTHS_PER_YEAR
