@@ -10,6 +10,7 @@ import pytest
 
 from timepay.functions.parsing import with_punch_seconds
 from timepay.operators import shifts
+from timepay.operators.absences import required_days
 from timepay.operators.policy import IN_FORCE
 from timepay.operators.schedule import schedule_calendar, schedule_spans
 from timepay.plans import attendance, dtr
@@ -102,3 +103,25 @@ def test_pay_lines_are_moved_once_and_not_sorted_for_their_salary(spark, small_d
         plan = plan_of(PayRun(spark, small_dir, policies).totals)
     assert "ShuffledHashJoin [employee_id" in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*scenario", plan)
+
+
+def test_log_rows_are_not_sorted_to_find_their_employee(spark, small_dir):
+    with whole_plans(spark) as plan_of:
+        plan = plan_of(attendance.shifts(spark, small_dir))
+    assert "ShuffledHashJoin [employee_code" in plan and "SortMergeJoin [employee_code" not in plan
+
+
+def test_required_days_come_once_without_being_collected(spark):
+    day, at = dt.date, dt.datetime
+    calendar = spark.createDataFrame([(e, day(2026, 1, d), d != 10) for e in (1, 2, 3) for d in (5, 6, 7, 10)],
+                                     "employee_id bigint, calendar_date date, is_workday boolean")
+    employees = spark.createDataFrame(  # ids that are repeated, with other hire dates or none
+        [(1, at(2026, 1, 7, 9)), (1, at(2026, 1, 6, 9)), (2, None), (2, at(2026, 1, 7, 9)), (None, None)],
+        "id bigint, created_at timestamp")
+    leave = spark.createDataFrame([(2, day(2026, 1, 5), " filing", "approved"), (None, day(2026, 1, 6), "FILING", "APPROVED")],
+                                  "employee_id bigint, leave_date date, entry_kind string, status string")
+    holidays = spark.createDataFrame([(day(2026, 1, 7),), (day(2026, 1, 7),)], "holiday_date date")
+    found = required_days(calendar, employees, leave, holidays)
+    assert sorted((r.employee_id, r.day) for r in found.collect()) == [(1, day(2026, 1, 6)), (2, day(2026, 1, 6))]
+    with whole_plans(spark) as plan_of:
+        assert not re.search(r"HashAggregate\(keys=\[day#\w+, employee_id#", plan_of(required_days(calendar, employees, leave, holidays)))

payslips: find employees of log rows and required days without sorting or collecting them

Symptom: payslips and other attendance-based jobs spilled while they assigned punches to shifts and looked for absences.
Evidence: over ten times sf0.1 (80 MB of memory a task), Spark's event log showed the whole log being sorted by employee code to meet one small row per employee, and every required day being held in two hash tables only to remove repeats.
Fix: each task keeps its employees in a hash table and streams the log past it. Employees get one hire date each beforehand, so required days come once by themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2900 -> 2117 s, shuffle 4.95 -> 5.39 GB, spill 0.69 -> 0.00 GB, read 2.70 -> 2.62 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 1050 -> 656 MB; at 6 GB of input CPU 13968 -> 12942 s, shuffle 33.02 -> 33.00 GB, spill 9.01 -> 1.94 GB, read 15.75 -> 15.86 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 2195 -> 1275 MB; with hot keys, at 1 GB of input CPU 3327 -> 2704 s, shuffle 4.80 -> 5.25 GB, spill 0.55 -> 0.00 GB, read 2.66 -> 2.58 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1101 -> 656 MB.

@@ -6,8 +6,9 @@ contains it. Log rows meet the schedules once, in an *equi*-join on the employee
 employee's few schedules are one list, from which both punches of a row compute theirs.
 
 Skew: a shared guard-pool badge may carry a large share of all rows. The joined side has one
-small row per employee, so adaptive execution broadcasts it or splits the badge's rows, and
-spans are combined map-side before the shuffle on (employee, shift date).
+small row per employee. Tasks keep it in a hash table, so log rows need no sorting, and adaptive
+execution can split the badge's rows. Spans are combined map-side before the shuffle on
+(employee, shift date).
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def punches_by_shift(raw: DataFrame, employees: DataFrame, calendar: DataFrame,
     overnight punch and moves one day later.
     """
     ids = employees.select(F.col("employee_code"), F.col("id").cast("bigint").alias("employee_id"))
-    known = ids.join(calendar_by_employee(calendar), "employee_id", "left")
+    known = ids.join(calendar_by_employee(calendar), "employee_id", "left").hint("shuffle_hash")
     out_time = F.when(F.col("time_out") < F.col("time_in"),
                       F.timestamp_add("DAY", F.lit(1), F.col("time_out"))
                       ).otherwise(F.col("time_out"))
