@@ -12,6 +12,7 @@ from decimal import Decimal as Dec
 
 import pytest
 
+from timepay.operators.exceptions import dated_exceptions
 from timepay.operators.policy import IN_FORCE, PayPolicy
 from timepay.plans import payroll
 
@@ -142,3 +143,21 @@ def test_doubts_about_a_payroll_are_counted(spark, folder):
     found = {r.issue: r.item_count for r in payroll.payroll_exceptions_job(spark, path).collect()}
     assert found == {"LEAVE_WORKED": 2, "LEAVE_REPEATED": 1, "ENTRY_REPEATED": 2, "NO_SALARY": 3, "NO_TAX_BAND": 1,
                      "NEGATIVE_NET": 1, "SEPARATED": 1}
+
+
+def test_shifts_are_not_sorted_to_find_worked_leave(spark):
+    shifts = spark.createDataFrame([(1, D(2026, 1, d), dt.datetime(2026, 1, d, 8), dt.datetime(2026, 1, d, 17)) for d in (5, 6)],
+                                   "employee_id bigint, shift_date date, first_in timestamp_ntz, last_out timestamp_ntz")
+    leave = spark.createDataFrame(
+        [(n, who, "FILING", "VL", D(2026, 1, d), Dec(days), "APPROVED")
+         for n, who, d, days in ((1, 1, 5, "1.00"), (2, 1, 5, "2.00"), (3, 1, 6, "0.50"), (4, None, 6, "1.00"), (5, 2, 6, "1.00"))],
+        "leave_id bigint, employee_id bigint, entry_kind string, leave_type string, leave_date date, days decimal(5,2), status string")
+    salaries = spark.createDataFrame([], f"employee_id bigint, calendar_date date, monthly_salary {MONEY}")
+    found = dated_exceptions(shifts, leave, salaries).where("issue = 'LEAVE_WORKED'")
+    assert [tuple(r) for r in found.collect()] == [(1, D(2026, 1, 5), "LEAVE_WORKED", 1)] * 2
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_paid_period_knows_its_attended_days(spark, folder):
+    assert [r.attended_days for r in payroll.PayRun(spark, folder()).totals.collect()] == [3]

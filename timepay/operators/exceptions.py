@@ -38,13 +38,15 @@ def dated_exceptions(shifts: DataFrame, leave_ledger: DataFrame, salaries: DataF
     MISSING_PUNCH: a shift with one punch instant only. LEAVE_WORKED: a full day's leave
     with attendance. LEAVE_REPEATED: leave filed again for the same day. NO_SALARY: a
     scheduled day with a salary of 0.
+
+    ``shifts`` has a day of an employee once. It is much larger than the filings, which are what tasks hold in memory.
     """
     attended = shifts.select("employee_id", F.col("shift_date").alias("day"), "first_in", "last_out")
     filings = approved_filings(leave_ledger)
     same_leave = {c: F.col(c) for c in ("employee_id", "leave_type", "day", "days")}
     again = repeats(filings, "leave_id", same_leave)
     return (found(attended.where("first_in = last_out"), "MISSING_PUNCH", "day")
-            .union(found(filings.where("days >= 1").join(attended, ["employee_id", "day"], "left_semi"),
+            .union(found(attended.join(filings.where("days >= 1").hint("shuffle_hash"), ["employee_id", "day"]),
                          "LEAVE_WORKED", "day"))
             .union(found(again, "LEAVE_REPEATED", "day", items=F.col("repeats")))
             .union(found(salaries.where("monthly_salary = 0"), "NO_SALARY", F.col("calendar_date").alias("day"))))

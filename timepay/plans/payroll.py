@@ -149,7 +149,8 @@ class PayRun:
         def facts(shifts: DataFrame, *more: str) -> DataFrame:
             measured = shift_ops.shift_measures(shifts, F.col("grace_minutes"), F.col("long_span_minutes"))
             found = shift_ops.attendance_facts(measured, "payroll_period_id", "scenario", "rate_divisor", *more)
-            return pay.with_holiday_type(found, self.table("holidays")).withColumnRenamed("attendance_date", "day")
+            return pay.with_holiday_type(found, self.table("holidays")).withColumnRenamed(
+                "attendance_date", "day").withColumn("attended", F.lit(True))
 
         if self.has_cutoffs:
             return self.priced(facts(self.shifts), "day")
@@ -205,6 +206,7 @@ class PayRun:
         a_year = pay.MONTHS_PER_YEAR
         sums = pay.fact_line_sums(divisor) | {
             "scheduled_days": F.count("scheduled"),
+            "attended_days": F.count("attended"),
             "mean_salary": (pay.money_sum(F.lit(1), F.col("scheduled")) / F.nullif(F.count("scheduled"), F.lit(0))
                             ).cast("decimal(24,10)"),
             "absence_deduction": cents(pay.money_sum(F.lit(1), F.col("absent")) * a_year / divisor),
@@ -323,12 +325,12 @@ def payroll_exceptions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Dated findings count in the period that holds their day; those in no period are left out.
     """
     plan = PayRun(spark, base_dir)
-    run = saved(plan.run.select(*KEYS, "date_from", "band_found", "negative_net"), "run")
+    run = saved(plan.run.select(*KEYS, "date_from", "band_found", "negative_net", "attended_days"), "run")
     changes = plan.table("employee_changes")
     salaries = pay.effective_salary(plan.calendar, plan.table("employees"), changes)
     dated = with_period(dated_exceptions(plan.shifts, plan.table("leave_ledger"), salaries), "day", plan.periods)
-    attended = with_period(plan.shifts.select("employee_id", "shift_date"), "shift_date", plan.periods).select(*KEYS)
-    undated = period_exceptions(run, attended, separation_dates(changes), plan.table("pay_entries"))
+    undated = period_exceptions(run, run.where("attended_days > 0").select(*KEYS), separation_dates(changes),
+                                plan.table("pay_entries"))
     return (dated.drop("day").unionByName(undated).groupBy("payroll_period_id", "employee_id", "issue")
             .agg(F.sum("items").alias("item_count")))
 
